@@ -38,12 +38,12 @@ def top_viewed(sessions: DataFrame, k: int = 10) -> DataFrame:
 
 def pad_last(items: Column, k: int) -> Column:
     """A list filled to k items by repeating its last item."""
-    return F.slice(F.concat(items, F.array_repeat(F.element_at(items, -1), F.lit(k) - F.size(items))), 1, k)
+    return F.slice(F.concat(items, F.array_repeat(F.try_element_at(items, F.lit(-1)), F.lit(k) - F.size(items))), 1, k)
 
 
 def pad_first(items: Column, k: int) -> Column:
     """A list filled to k items by repeating its first item."""
-    return F.slice(F.concat(items, F.array_repeat(F.element_at(items, 1), F.lit(k) - F.size(items))), 1, k)
+    return F.slice(F.concat(items, F.array_repeat(F.try_element_at(items, F.lit(1)), F.lit(k) - F.size(items))), 1, k)
 
 
 def most_viewed_lists(sessions: DataFrame, k: int = 10, pad: str = "last") -> DataFrame:

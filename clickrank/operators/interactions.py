@@ -59,7 +59,7 @@ def recency_weights(sessions: DataFrame, alpha: float = 0.02, unit: str = "day")
         ),
         lambda v: v["item_id"].isNotNull(),
     )
-    s = sessions.select("seq", views.alias("_v")).withColumn("_last", F.element_at("_v", -1)["t"])
+    s = sessions.select("seq", views.alias("_v")).withColumn("_last", F.try_element_at("_v", F.lit(-1))["t"])
     rows = s.select("seq", "_last", F.inline("_v"))
     seconds = seconds_between(F.col("t"), F.col("_last"))
     age = F.bround(seconds / 86400.0, 0) if unit == "day" else seconds / 3600.0
