@@ -132,3 +132,86 @@ def md5_rank(table: str, seed: int, fraction: str, name: str) -> str:
     FROM (SELECT DISTINCT seq FROM {table})
   ) WHERE r <= floor(n * {fraction})
 )"""
+
+
+TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+
+
+def tokens(x: str) -> str:
+    return f"regexp_extract_all(lower(nfc_normalize({x})), '{TOKEN_PATTERN}')"
+
+
+WORD_VECTORS_LONG = """wv AS (
+  SELECT lang, token, generate_subscripts(vector, 1) AS d, CAST(unnest(vector) AS DOUBLE) AS x FROM word_vectors
+),
+wdim AS (SELECT coalesce(max(len(vector)), 0) AS dim FROM word_vectors)"""
+
+
+def embed(texts: str, name: str) -> str:
+    """CTEs ending in ``name``: vlang, text, vector (unit-length sum of known token vectors) for the
+    distinct (vlang, text) rows of ``texts``; needs WORD_VECTORS_LONG."""
+    return f"""{name}_t AS (SELECT DISTINCT vlang, coalesce(text, '') AS text FROM {texts}),
+{name}_tok AS (SELECT vlang, text, unnest({tokens('text')}) AS token FROM {name}_t),
+{name}_s AS (
+  SELECT t.vlang, t.text, v.d, sum(v.x) AS s FROM {name}_tok t JOIN wv v ON v.lang = t.vlang AND v.token = t.token
+  GROUP BY t.vlang, t.text, v.d
+),
+{name}_n AS (SELECT vlang, text, sqrt(sum(s * s)) AS nrm FROM {name}_s GROUP BY vlang, text),
+{name}_v AS (
+  SELECT s.vlang, s.text, list(CASE WHEN n.nrm > 0 THEN s.s / n.nrm ELSE 0.0 END ORDER BY s.d) AS vector
+  FROM {name}_s s JOIN {name}_n n ON n.vlang = s.vlang AND n.text = s.text GROUP BY s.vlang, s.text
+),
+{name} AS (
+  SELECT t.vlang, t.text, coalesce(v.vector, list_resize([]::DOUBLE[], (SELECT dim FROM wdim), 0.0)) AS vector
+  FROM {name}_t t LEFT JOIN {name}_v v ON v.vlang = t.vlang AND v.text = t.text
+)"""
+
+
+def vlang(lang: str) -> str:
+    return f"CASE WHEN {lang} = 'pt' THEN 'pt' ELSE 'es' END"
+
+
+def title_vectors(name: str = "tvec") -> str:
+    """CTE ``name``: item_id, lang, vector for every distinct item (needs ITEMS, WORD_VECTORS_LONG)."""
+    return f"""{name}_in AS (SELECT item_id, lang, {vlang('lang')} AS vlang, title AS text FROM items),
+{embed(name + '_in', name + '_e')},
+{name} AS (
+  SELECT i.item_id, i.lang, e.vector FROM {name}_in i JOIN {name}_e e ON e.vlang = i.vlang AND e.text = i.text
+)"""
+
+
+def query_vectors(table: str, name: str = "qvec", lang_cte: str = "session_lang") -> str:
+    """CTE ``name``: seq, pos, lang_seq, vector per search event of ``table`` (needs its session language CTE)."""
+    return f"""{name}_h AS ({history(table, False)}),
+{name}_in AS (
+  SELECT h.seq, h.pos, coalesce(l.lang_seq, 'pt') AS lang_seq, {vlang("coalesce(l.lang_seq, 'pt')")} AS vlang,
+    coalesce(h.e.event_info, '') AS text
+  FROM {name}_h h JOIN {lang_cte} l ON l.seq = h.seq WHERE h.e.event_type = 'search'
+),
+{embed(name + '_in', name + '_e')},
+{name} AS (
+  SELECT i.seq, i.pos, i.lang_seq, e.vector FROM {name}_in i JOIN {name}_e e ON e.vlang = i.vlang AND e.text = i.text
+)"""
+
+
+def session_vectors(qv: str, name: str = "svec") -> str:
+    """CTE ``name``: seq, lang_seq, d, v (long form of the mean search vector)."""
+    return f"""{name} AS (
+  SELECT seq, lang_seq, d, avg(x) AS v FROM (
+    SELECT seq, lang_seq, generate_subscripts(vector, 1) AS d, unnest(vector) AS x FROM {qv}
+  ) GROUP BY seq, lang_seq, d
+)"""
+
+
+def search_ranking(sv: str, tv: str, k: int = 10, name: str = "ranked") -> str:
+    """CTE ``name``: seq, rank, item_id, score: top k items of the session's language by dot product."""
+    return f"""{name}_iv AS (SELECT item_id, lang, generate_subscripts(vector, 1) AS d, unnest(vector) AS x FROM {tv}),
+{name}_sc AS (
+  SELECT s.seq, i.item_id, sum(s.v * i.x) AS score FROM {sv} s JOIN {name}_iv i ON i.lang = s.lang_seq AND i.d = s.d
+  GROUP BY s.seq, i.item_id
+),
+{name} AS (
+  SELECT seq, CAST(row_number() OVER (PARTITION BY seq ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS rank,
+    item_id, score
+  FROM {name}_sc QUALIFY rank <= {k}
+)"""
