@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.plans import common
+from clickrank.plans.baselines import FILL_TOP_SELLERS_SQL
+from clickrank.plans.events import PREPARE_TRAIN_EVENTS_SQL
 from clickrank.sources.tables import table_path
 from clickrank.streaming import sessions as st
 
@@ -22,3 +24,14 @@ def stream_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items for each test session as it arrives."""
     return st.stream_session_recommendations(spark, table_path(data_dir, "test_sessions"), common.train(spark, data_dir), k=10)
+
+
+STREAM_TOP_SELLERS_SQL = """
+WITH sellers AS (SELECT item_bought AS item_id, count(*) AS n FROM train_sessions GROUP BY item_bought)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank, item_id, n AS n_buys
+FROM sellers QUALIFY rank <= 10
+"""
+
+STREAM_SESSION_EVENTS_SQL = PREPARE_TRAIN_EVENTS_SQL
+
+STREAM_SESSION_RECOMMENDATIONS_SQL = FILL_TOP_SELLERS_SQL
