@@ -35,10 +35,18 @@ def view_item(event: Column) -> Column:
     return F.when(event["event_type"] == "view", whole_number(event["event_info"]))
 
 
+# 1-based start and length of year, month, day, hour, minute and second in the wall-clock text.
+WALLCLOCK_FIELDS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+
+
 def wallclock_time(text: Column) -> Column:
-    """Event timestamp text as naive wall-clock time, ignoring milliseconds and offset."""
+    """Event timestamp text as naive wall-clock time, ignoring milliseconds and offset.
+
+    One regular-expression check validates the fixed-width layout; the fields
+    are then cut by position, and impossible dates give null.
+    """
     body = F.left(text, F.length(text) - TIMESTAMP_TAIL)
-    parts = [F.regexp_extract(body, WALLCLOCK, i).try_cast("int") for i in range(1, 7)]
+    parts = [F.substring(body, start, n).try_cast("int") for start, n in WALLCLOCK_FIELDS]
     return F.when(body.rlike(WALLCLOCK), F.try_make_timestamp_ntz(*parts))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.operators.arrays import previous
 from clickrank.functions.columns import (
     epoch_seconds,
     market_language,
@@ -66,33 +67,28 @@ def parse_event_time(sessions: DataFrame) -> DataFrame:
     )
 
 
-def previous(values: Column, null_like: Column) -> Column:
-    """Element i holds ``values[i - 1]``; the first holds ``null_like`` (a typed null)."""
-    return F.slice(F.concat(F.array(null_like), values), 1, F.size(values))
+def timed_events(df: DataFrame, history: Column, keep: list[str]) -> DataFrame:
+    """One row per event: ``keep`` columns, pos, the event e, its wall-clock event_ts and raw_diff,
+    the seconds since the previous event by position.
 
-
-def with_timed(df: DataFrame, history: Column, out: str = "_timed") -> DataFrame:
-    """Adds ``out``: per event its position, the event, its wall-clock time and the gap (seconds)
-    from the previous event by position.
-
-    Times are parsed once into their own array; gaps pair each time with the
-    previous one through ``arrays_zip`` with a shifted copy, so no lambda looks
-    up another array by index and the work stays linear in the history length.
+    Inside the row each event is only paired with its predecessor (a shifted
+    copy of the array, no parsing); after the explode, both timestamps are
+    parsed by ordinary code-generated expressions.  No window or shuffle is
+    needed, because a session's events never leave its row.
     """
-    df = df.withColumn("_h", history)
-    df = df.withColumn("_t", F.transform(F.col("_h"), lambda e: wallclock_time(e["event_timestamp"])))
-    df = df.withColumn("_t", F.transform(F.col("_t"), lambda t: F.struct(t.alias("ts"), epoch_seconds(t).alias("secs"))))
-    df = df.withColumn("_p", previous(F.col("_t"), F.lit(None).cast("struct<ts:timestamp_ntz,secs:bigint>")))
-    timed = F.transform(
-        F.arrays_zip("_h", "_t", "_p"),
-        lambda z, i: F.struct(
-            i.alias("pos"),
-            z["_h"].alias("e"),
-            z["_t"]["ts"].alias("event_ts"),
-            F.when(i > 0, z["_t"]["secs"] - z["_p"]["secs"]).alias("raw_diff"),
-        ),
+    null_event = F.lit(None).cast("struct<event_info:string,event_timestamp:string,event_type:string>")
+    df = df.select(*keep, history.alias("_h"))
+    df = df.select(*keep, "_h", previous(F.col("_h"), null_event).alias("_p"))
+    rows = df.select(*keep, F.posexplode(F.arrays_zip("_h", "_p")).alias("pos", "z"))
+    rows = rows.select(
+        *keep,
+        F.col("pos").cast("int").alias("pos"),
+        F.col("z._h").alias("e"),
+        wallclock_time(F.col("z._h.event_timestamp")).alias("event_ts"),
+        wallclock_time(F.col("z._p.event_timestamp")).alias("_prev_ts"),
     )
-    return df.withColumn(out, timed).drop("_h", "_t", "_p")
+    diff = F.when(F.col("pos") > 0, epoch_seconds(F.col("event_ts")) - epoch_seconds(F.col("_prev_ts")))
+    return rows.select(*keep, "pos", "e", "event_ts", diff.alias("raw_diff"))
 
 
 def event_gaps(sessions: DataFrame, wrap_days: bool = True) -> DataFrame:
@@ -101,10 +97,10 @@ def event_gaps(sessions: DataFrame, wrap_days: bool = True) -> DataFrame:
     ``time_diff`` is reduced modulo one day when ``wrap_days`` (the reference
     behaviour); ``raw_diff`` is the plain difference.
     """
-    rows = with_timed(sessions.select("seq", "user_history"), F.col("user_history")).select("seq", F.inline("_timed"))
+    rows = timed_events(sessions, F.col("user_history"), ["seq"])
     diff = wrap_day(F.col("raw_diff")) if wrap_days else F.col("raw_diff")
     return rows.select(
-        "seq", F.col("pos").cast("int").alias("pos"), diff.cast("bigint").alias("time_diff"), F.col("raw_diff").cast("bigint")
+        "seq", "pos", diff.cast("bigint").alias("time_diff"), F.col("raw_diff").cast("bigint")
     )
 
 
@@ -161,13 +157,13 @@ def prepared_events(sessions: DataFrame, languages: DataFrame | None, labelled:
         sessions = sessions.join(languages.select("seq", "lang_seq"), "seq", "left")
     history = with_buy_event(F.col("user_history")) if labelled else F.col("user_history")
     keep = [c for c in ("item_bought", "lang_seq") if c in sessions.columns]
-    rows = with_timed(sessions.select("seq", *keep, "user_history"), history).select("seq", *keep, F.inline("_timed"))
+    rows = timed_events(sessions, history, ["seq", *keep])
     item_id = view_item(F.col("e"))
     if labelled:
         item_id = F.when(F.col("e.event_type") == BUY, F.col("item_bought")).otherwise(item_id)
     cols = [
         "seq",
-        F.col("pos").cast("int").alias("pos"),
+        "pos",
         F.col("e.event_type").alias("event_type"),
         item_id.alias("item_id"),
         F.when(F.col("e.event_type") == "search", F.col("e.event_info")).alias("query"),
