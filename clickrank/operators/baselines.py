@@ -31,7 +31,7 @@ def with_top_viewed(sessions: DataFrame, k: int = 10, out: str = "top") -> DataF
 def top_viewed(sessions: DataFrame, k: int = 10) -> DataFrame:
     """seq, rank, item_id, views: each session's k most-viewed items."""
     s = with_top_viewed(sessions, k)
-    return s.select("seq", F.posexplode("top").alias("p", "t")).select(
+    return s.select("seq", F.posexplode_outer("top").alias("p", "t")).where(F.col("p").isNotNull()).select(
         "seq", (F.col("p") + 1).cast("int").alias("rank"), F.col("t.item_id").alias("item_id"), F.col("t.views").alias("views")
     )
 
@@ -56,7 +56,7 @@ def most_viewed_lists(sessions: DataFrame, k: int = 10, pad: str = "last") -> Da
 
 def to_long(lists: DataFrame, items: str = "items") -> DataFrame:
     """seq, rank, item_id rows of a list column."""
-    return lists.select("seq", F.posexplode(items).alias("p", "item_id")).select(
+    return lists.select("seq", F.posexplode_outer(items).alias("p", "item_id")).where(F.col("p").isNotNull()).select(
         "seq", (F.col("p") + 1).cast("int").alias("rank"), "item_id"
     )
 

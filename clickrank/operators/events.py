@@ -50,7 +50,7 @@ def flatten_history(sessions: DataFrame, labelled: bool = True) -> DataFrame:
     """
     history = with_buy_event(F.col("user_history")) if labelled else F.col("user_history")
     extra = ["item_bought"] if labelled else []
-    return sessions.select("seq", *extra, F.posexplode(history).alias("pos", "e")).select(
+    return sessions.select("seq", *extra, F.posexplode_outer(history).alias("pos", "e")).where(F.col("pos").isNotNull()).select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         F.col("e.event_type").alias("event_type"),
@@ -79,7 +79,7 @@ def timed_events(df: DataFrame, history: Column, keep: list[str]) -> DataFrame:
     null_event = F.lit(None).cast("struct<event_info:string,event_timestamp:string,event_type:string>")
     df = df.select(*keep, history.alias("_h"))
     df = df.select(*keep, "_h", previous(F.col("_h"), null_event).alias("_p"))
-    rows = df.select(*keep, F.posexplode(F.arrays_zip("_h", "_p")).alias("pos", "z"))
+    rows = df.select(*keep, F.posexplode_outer(F.arrays_zip("_h", "_p")).alias("pos", "z")).where(F.col("pos").isNotNull())
     rows = rows.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
@@ -107,8 +107,8 @@ def event_gaps(sessions: DataFrame, wrap_days: bool = True) -> DataFrame:
 def flag_in_navigation(sessions: DataFrame) -> DataFrame:
     """seq, pos, item_bought, in_nav: true on views of the item the session bought."""
     rows = sessions.select(
-        "seq", "item_bought", F.posexplode(with_buy_event(F.col("user_history"))).alias("pos", "e")
-    )
+        "seq", "item_bought", F.posexplode_outer(with_buy_event(F.col("user_history"))).alias("pos", "e")
+    ).where(F.col("pos").isNotNull())
     return rows.select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
@@ -133,7 +133,9 @@ def session_language(sessions: DataFrame, items: DataFrame) -> DataFrame:
     smallest language code; null without such views.  ``items`` is the
     de-duplicated catalog with a ``lang`` column.
     """
-    views = sessions.select("seq", F.explode(viewed_items(F.col("user_history"))).alias("item_id"))
+    views = sessions.select("seq", F.explode_outer(viewed_items(F.col("user_history"))).alias("item_id")).where(
+        F.col("item_id").isNotNull()
+    )
     known = views.join(items.select("item_id", "lang"), "item_id")
     per_session = known.groupBy("seq").agg(
         F.mode("lang", deterministic=True).alias("lang_seq"), F.count(F.lit(1)).cast("int").alias("n_views_known")

@@ -18,7 +18,7 @@ def with_view_counts(sessions: DataFrame, out: str = "view_counts") -> DataFrame
 
 def view_counts(sessions: DataFrame) -> DataFrame:
     """seq, item_id, views: how often each session viewed each item (repeats count)."""
-    return with_view_counts(sessions).select("seq", F.inline("view_counts"))
+    return with_view_counts(sessions).select("seq", F.inline_outer("view_counts")).where(F.col("item_id").isNotNull())
 
 
 def purchase_weights(sessions: DataFrame, buy_weight: float | None) -> DataFrame:

@@ -21,7 +21,9 @@ from clickrank.operators.quantiles import exact_quantiles
 
 def view_and_buy_rows(sessions: DataFrame, items: DataFrame, fields: list[str]) -> DataFrame:
     """seq, item_id, is_buy and item ``fields``: one row per readable view (repeats kept) and per purchase."""
-    views = sessions.select("seq", F.explode(viewed_items(F.col("user_history"))).alias("item_id"), F.lit(False).alias("is_buy"))
+    views = sessions.select(
+        "seq", F.explode_outer(viewed_items(F.col("user_history"))).alias("item_id"), F.lit(False).alias("is_buy")
+    ).where(F.col("item_id").isNotNull())
     buys = sessions.select("seq", F.col("item_bought").alias("item_id"), F.lit(True).alias("is_buy"))
     return views.unionByName(buys).join(items.select("item_id", *fields), "item_id", "left")
 
@@ -222,7 +224,7 @@ def purchase_country(sessions: DataFrame, items: DataFrame) -> DataFrame:
     rows = F.concat(
         tagged, F.array(F.struct(F.size("user_history").alias("pos"), F.lit("buy").alias("event_type")))
     )
-    return s.select("seq", "country", F.inline(rows)).select(
+    return s.select("seq", "country", F.inline_outer(rows)).where(F.col("pos").isNotNull()).select(
         "seq", F.col("pos").cast("int"), "event_type", "country"
     )
 
@@ -234,7 +236,7 @@ def item_popularity(sessions: DataFrame, items: DataFrame) -> DataFrame:
     aggregation sees one row per (session, item) and distinct sessions are a
     plain count.
     """
-    per_session = with_view_counts(sessions).select("seq", F.inline("view_counts"))
+    per_session = with_view_counts(sessions).select("seq", F.inline_outer("view_counts")).where(F.col("item_id").isNotNull())
     views = per_session.groupBy("item_id").agg(F.sum("views").alias("n_views"), F.count(F.lit(1)).alias("n_view_sessions"))
     buys = sessions.groupBy(F.col("item_bought").alias("item_id")).agg(F.count(F.lit(1)).alias("n_buys"))
     both = views.join(buys, "item_id", "full_outer")

@@ -57,7 +57,9 @@ def search_events(sessions: DataFrame) -> DataFrame:
         F.transform("user_history", lambda e, i: F.struct(i.alias("pos"), e["event_type"].alias("t"), e["event_info"].alias("text"))),
         lambda x: x["t"] == "search",
     )
-    return sessions.select("seq", F.inline(tagged)).select("seq", F.col("pos").cast("int"), "text")
+    return sessions.select("seq", F.inline_outer(tagged)).where(F.col("pos").isNotNull()).select(
+        "seq", F.col("pos").cast("int"), "text"
+    )
 
 
 def embed_queries(searches: DataFrame, languages: DataFrame, vectors: DataFrame, dim: int | None = None) -> DataFrame:
