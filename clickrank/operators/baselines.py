@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions.columns import view_item
 from clickrank.operators.interactions import with_view_counts
 
 
@@ -48,7 +49,8 @@ def pad_first(items: Column, k: int) -> Column:
 
 def most_viewed_lists(sessions: DataFrame, k: int = 10, pad: str = "last") -> DataFrame:
     """seq, items: padded most-viewed lists of sessions with readable views."""
-    s = with_top_viewed(sessions, k).where(F.size("top") > 0)
+    has_view = F.exists("user_history", lambda e: view_item(e).isNotNull())
+    s = with_top_viewed(sessions.where(has_view), k)
     s = s.select("seq", F.transform("top", lambda t: t["item_id"]).alias("_ids"))
     padded = pad_last(F.col("_ids"), k) if pad == "last" else pad_first(F.col("_ids"), k)
     return s.select("seq", padded.alias("items"))
