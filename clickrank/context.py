@@ -52,8 +52,7 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
     path = tempfile.mkdtemp(prefix="clickrank-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_CONF, path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:

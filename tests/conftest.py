@@ -12,7 +12,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="clickrank-test-")
         session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
