@@ -31,8 +31,8 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces longer than this many bytes are left out (eight fit one integer); words are scored in runs of at most WORD_BYTES.
 PIECE_BYTES = 8
 WORD_BYTES = 96
-#: Words whose scores a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Tokens whose scores a Python worker remembers before it starts afresh.
+REMEMBERED_TOKENS = 700_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -47,12 +47,18 @@ def read_pieces(vocabulary_dir: str | None = None) -> list[bytes]:
 
 def words_of(text: str) -> list[bytes]:
     """A text's words: lower-case runs of letters with the preceding space of the vocabulary's pieces."""
-    words = [b" " + w.encode("utf-8", "replace") for w in _WORD.findall(text.lower())]
-    if any(len(w) > WORD_BYTES for w in words):
+    found = [text] if text.isalpha() and text.islower() else _WORD.findall(text.lower())
+    words = [b" " + w.encode("utf-8", "replace") for w in found]
+    if max(map(len, words), default=0) > WORD_BYTES:
         words = [w[i : i + WORD_BYTES] for w in words for i in range(0, len(w), WORD_BYTES)]
     return words
 
 
+def tokens_of(text: str) -> list[str]:
+    """A text cut at white space, full stops and commas, in lower case: cheap units whose words are scored once."""
+    return text.lower().replace(".", " ").replace(",", " ").split()
+
+
 @dataclass
 class PieceModel:
     """Piece probabilities by language: ``probability[piece, language]``."""
@@ -139,7 +145,7 @@ def _by_length(words: Iterable[bytes], most: int = 4096) -> Iterator[list[bytes]
             yield same[i : i + most]
 
 
-def fit(labelled: DataFrame, vocabulary_dir: str | None = None, documents_per_language: int = 2000, rounds: int = 3) -> PieceModel:
+def fit(labelled: DataFrame, vocabulary_dir: str | None = None, documents_per_language: int = 1000, rounds: int = 3) -> PieceModel:
     """Fit piece probabilities on ``labelled`` (text, lang; rows with a null are left out).
 
     At most about ``documents_per_language`` texts of each language are used,
@@ -186,26 +192,31 @@ def fit(labelled: DataFrame, vocabulary_dir: str | None = None, documents_per_la
     return model
 
 
-class _WordScores(dict):
-    """Row of each known word in a growing table of scores."""
+class _TokenScores(dict):
+    """Row of each token seen in a growing table of scores."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model, self.table = model, np.zeros((1 << 16, len(model.languages)))
 
-    def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > REMEMBERED_WORDS:
+    def learn(self, tokens: set[str]) -> None:
+        new = tokens - self.keys()
+        if len(self) + len(new) > REMEMBERED_TOKENS:
             self.clear()
-            new = list(words)
+            new = tokens
         while len(self) + len(new) > len(self.table):
             self.table = np.vstack([self.table, np.zeros_like(self.table)])
-        for w, score in self.model.log_likelihood(new).items():
-            self.table[len(self)] = score
-            self[w] = len(self)
+        first, words = len(self), [words_of(t) for t in new]
+        scores = self.model.log_likelihood({w for found in words for w in found})
+        for row, (token, found) in enumerate(zip(new, words), first):
+            self[token] = row
+            if len(found) == 1:
+                self.table[row] = scores[found[0]]
+            else:
+                self.table[row] = sum(scores[w] for w in found)
 
 
 def _blocks(texts: pd.Series, chars: int = 1 << 20) -> Iterator[list[int]]:
-    """Consecutive rows of about so many characters, whose new words are scored together."""
+    """Consecutive rows of about so many characters, whose new tokens are scored together."""
     rows, size = [], 0
     for row, text in enumerate(texts):
         rows.append(row)
@@ -226,14 +237,14 @@ def predict(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame
 
     @F.pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = _WordScores(shared.value)
+        known = _TokenScores(shared.value)
         names = [*shared.value.languages, UNDETERMINED]
         for texts in batches:
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             for rows in _blocks(texts):
-                words = [words_of(t) if (t := texts.iat[row]) and any(map(str.isalpha, t)) else [] for row in rows]
-                known.learn(set().union(*words))
-                for row, found in zip(rows, words):
+                tokens = [tokens_of(t) if (t := texts.iat[row]) and any(map(str.isalpha, t)) else [] for row in rows]
+                known.learn(set().union(*tokens))
+                for row, found in zip(rows, tokens):
                     if found:
                         total = known.table[np.fromiter(map(known.__getitem__, found), np.int64, len(found))].sum(0)
                         odds = np.exp(total - total.max())

@@ -97,8 +97,12 @@ class ByteNetwork:
         segment, which = np.nonzero(d_pooled)
         d_chunk = d_pooled[segment, which][:, None]
         read = data[winner[segment, which][:, None] * STEP + np.arange(CHUNK)]
-        np.add.at(out[1].T, which, self.weights[0][read].reshape(len(read), -1) * d_chunk)
-        np.add.at(out[0], read.ravel(), (self.weights[1].T[which] * d_chunk).reshape(-1, EMBEDDING))
+        by_filter = np.zeros((len(read), FILTERS), np.float32)
+        by_filter[np.arange(len(read)), which] = d_chunk[:, 0]
+        out[1][:] = self.weights[0][read].reshape(len(read), -1).T @ by_filter
+        d_read = (self.weights[1].T[which] * d_chunk).reshape(-1, EMBEDDING)
+        for k in range(EMBEDDING):
+            out[0][:, k] = np.bincount(read.ravel(), d_read[:, k], 256)
         return out
 
 
