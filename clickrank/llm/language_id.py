@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -107,23 +107,24 @@ class PieceModel:
                 alpha[-PIECE_BYTES:] = [a / scale for a in alpha[-PIECE_BYTES:]]
         return alpha, np.log(alpha[-1]) + log_scale
 
-    def log_likelihood(self, words: Iterable[bytes]) -> dict[bytes, np.ndarray]:
-        """log P(word | language), summed over all segmentations."""
+    def log_likelihood(self, words: list[bytes]) -> np.ndarray:
+        """log P(word | language), summed over all segmentations: [word, language]."""
         padded = np.vstack([self.probability, np.zeros(len(self.languages))])
-        out = {}
-        for same in _by_length(words):
-            _, total = self._forward(self._edges(same), len(same), padded)
-            out.update(zip(same, total))
+        out = np.zeros((len(words), len(self.languages)))
+        for rows in _by_length(words):
+            same = [words[i] for i in rows]
+            out[rows] = self._forward(self._edges(same), len(same), padded)[1]
         return out
 
     def expected_pieces(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
         """Expected uses of every piece by language; ``weights[word, language]`` are the words' counts."""
         padded = np.vstack([self.probability, np.zeros(len(self.languages))])
         counts = np.zeros_like(padded)
-        place = {w: i for i, w in enumerate(words)}
-        for same in _by_length(w for w in words if len(w) <= 32):
-            table, weight = self._edges(same), weights[[place[w] for w in same]]
-            n = len(table)
+        for rows in _by_length(words):
+            same = [words[i] for i in rows]
+            if len(same[0]) > 32:
+                continue
+            table, weight, n = self._edges(same), weights[rows], len(same[0])
             alpha = [np.ones((len(same), padded.shape[1]))]
             for row in table:
                 alpha.append(sum(alpha[start] * padded[ids] for start, ids in row))
@@ -136,11 +137,11 @@ class PieceModel:
         return counts[:-1]
 
 
-def _by_length(words: Iterable[bytes], most: int = 4096) -> Iterator[list[bytes]]:
-    groups: dict[int, list[bytes]] = {}
-    for w in words:
-        groups.setdefault(len(w), []).append(w)
-    for same in groups.values():
+def _by_length(words: list[bytes], most: int = 4096) -> Iterator[np.ndarray]:
+    """Positions of words of one length, in blocks of at most ``most``."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(lengths, kind="stable")
+    for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
         for i in range(0, len(same), most):
             yield same[i : i + most]
 
@@ -205,17 +206,24 @@ class _TokenScores(dict):
             new = tokens
         while len(self) + len(new) > len(self.table):
             self.table = np.vstack([self.table, np.zeros_like(self.table)])
-        first, words = len(self), [words_of(t) for t in new]
-        scores = self.model.log_likelihood({w for found in words for w in found})
-        for row, (token, found) in enumerate(zip(new, words), first):
-            self[token] = row
-            if len(found) == 1:
-                self.table[row] = scores[found[0]]
+        first, place, several = len(self), {}, []
+        rows = np.empty(len(new), np.int64)
+        for i, token in enumerate(new):
+            self[token] = first + i
+            words = words_of(token)
+            if len(words) == 1:
+                rows[i] = place.setdefault(words[0], len(place))
             else:
-                self.table[row] = sum(scores[w] for w in found)
+                rows[i] = 0
+                several.append((i, [place.setdefault(w, len(place)) for w in words]))
+        scores = self.model.log_likelihood(list(place))
+        if len(scores):
+            self.table[first : first + len(new)] = scores[rows]
+        for i, words in several:
+            self.table[first + i] = scores[words].sum(0)
 
 
-def _blocks(texts: pd.Series, chars: int = 1 << 20) -> Iterator[list[int]]:
+def _blocks(texts: pd.Series, chars: int = 1 << 22) -> Iterator[list[int]]:
     """Consecutive rows of about so many characters, whose new tokens are scored together."""
     rows, size = [], 0
     for row, text in enumerate(texts):
