@@ -151,13 +151,14 @@ def fit(labelled: DataFrame, vocabulary_dir: str | None = None, documents_per_la
 
     At most about ``documents_per_language`` texts of each language are used,
     chosen by a hash of the text; they are used whole.  The driver only ever
-    holds one number for each piece and language.
+    holds one number for each piece and language.  Without any labelled text the
+    model knows no language and finds none.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not totals:
-        raise ValueError("no labelled text to learn languages from")
-    languages = sorted(totals)
+    pieces, languages = read_pieces(vocabulary_dir), sorted(totals)
+    if not languages:
+        return PieceModel([], pieces, np.zeros((len(pieces), 0)))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, documents_per_language / totals[lang])])
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
@@ -170,7 +171,6 @@ def fit(labelled: DataFrame, vocabulary_dir: str | None = None, documents_per_la
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.binary()), pa.array(counts.values(), pa.int64())], ["lang", "word", "n"])
 
     words = stored(drawn.mapInArrow(split, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
-    pieces = read_pieces(vocabulary_dir)
     model = PieceModel(languages, pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)))
     place = {lang: i for i, lang in enumerate(languages)}
     for _ in range(rounds):
@@ -250,7 +250,7 @@ def predict(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame
         for texts in batches:
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             for rows in _blocks(texts):
-                tokens = [tokens_of(t) if (t := texts.iat[row]) and any(map(str.isalpha, t)) else [] for row in rows]
+                tokens = [tokens_of(t) if (t := texts.iat[row]) and shared.value.languages and any(map(str.isalpha, t)) else [] for row in rows]
                 known.learn(set().union(*tokens))
                 for row, found in zip(rows, tokens):
                     if found:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.tables import read_table
 
-ROWS_IN_BUCKET = 20_000
+ROWS_IN_BUCKET = 5_000
 
 
 def _source_key(source: str) -> Column:

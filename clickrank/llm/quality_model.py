@@ -106,7 +106,7 @@ class ByteNetwork:
         return out
 
 
-def train(texts: list[str], labels: list[int], least_texts: int = 12_000, batch: int = 16, rate: float = 0.004, seed: int = 0) -> ByteNetwork:
+def train(texts: list[str], labels: list[int], least_texts: int = 9000, batch: int = 16, rate: float = 0.004, seed: int = 0) -> ByteNetwork:
     """Fit a network by Adam; both classes weigh the same in total.
 
     Passes over the texts are repeated until ``least_texts`` have been seen.
@@ -138,12 +138,13 @@ def fit(labelled: DataFrame, most_documents: int = 3000, most_bytes: int = 16_38
     """Learn from ``labelled`` (text, quality of 0 or 1).
 
     The sample is bounded: at most ``most_documents`` texts chosen by a hash of
-    the text, none longer than ``most_bytes``.  Texts in it are used whole.
+    the text, none longer than ``most_bytes``.  Texts in it are used whole.  Without
+    any labelled text, every document will score 0.5.
     """
     rows = labelled.select("text", F.col("quality").cast("int").alias("quality")).where(f"text is not null and quality is not null and octet_length(text) <= {most_bytes}")
     sample = rows.orderBy(F.xxhash64("text"), "text", "quality").limit(most_documents).toPandas()
     if sample.empty:
-        raise ValueError("no labelled text to learn quality from")
+        return ByteNetwork([np.zeros_like(w) for w in ByteNetwork.initial().weights])
     return train(sample["text"].tolist(), sample["quality"].tolist())
 
 
