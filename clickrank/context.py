@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -88,9 +88,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def completed(spark: SparkSession, path: str) -> bool:
     """True when a table at ``path`` was fully committed (Spark writes ``_SUCCESS`` last)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared work folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -33,6 +33,10 @@ def encode(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return seq_codes, item_codes
 
 
+#: Ratings that one training task holds.
+RATINGS_IN_BLOCK = 2_000_000
+
+
 def fit_als(
     interactions: DataFrame,
     factors: int = 100,
@@ -45,10 +49,12 @@ def fit_als(
     work_dir(interactions.sparkSession)
     cells = confidence_matrix(interactions, alpha_val).persist()
     seq_codes, item_codes = encode(cells)
+    rating = F.col("weight") - F.lit(1.0 / alpha_val)
+    blocks = int(max(10, -(-cells.count() // RATINGS_IN_BLOCK)))
     ratings = (
         cells.join(seq_codes.select(F.col("key").alias("seq"), F.col("code").alias("u")), "seq")
         .join(item_codes.select(F.col("key").alias("item_id"), F.col("code").alias("i")), "item_id")
-        .select("u", "i", (F.col("weight") - F.lit(1.0 / alpha_val)).alias("r"))
+        .select("u", "i", F.when(rating > 0, rating).otherwise(F.raise_error(F.lit("weights must be greater than 1 / alpha_val"))).alias("r"))
     )
     als = ALS(
         rank=factors,
@@ -62,6 +68,8 @@ def fit_als(
         seed=seed,
         coldStartStrategy="drop",
         checkpointInterval=5,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     return als.fit(ratings), seq_codes, item_codes
 

@@ -149,8 +149,12 @@ def vocabulary_coverage(items: DataFrame, vectors: DataFrame, dim: int | None =
     )
 
 
-def train_word_vectors(corpus: DataFrame, dim: int = 100, min_count: int = 5, seed: int = 42, max_iter: int = 5) -> DataFrame:
-    """lang, token, vector: word vectors learned per language from ``lang, tokens`` rows (skip-gram)."""
+def train_word_vectors(corpus: DataFrame, dim: int = 100, min_count: int = 5, seed: int = 42, max_iter: int = 5, texts_per_partition: int = 50_000) -> DataFrame:
+    """lang, token, vector: word vectors learned per language from ``lang, tokens`` rows (skip-gram).
+
+    Texts are trained in partitions of about ``texts_per_partition``, whose vectors
+    are averaged after each iteration.
+    """
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 
@@ -158,7 +162,8 @@ def train_word_vectors(corpus: DataFrame, dim: int = 100, min_count: int = 5, se
     out = None
     for lang in langs:
         docs = corpus.where(F.col("lang") == lang).select("tokens").where(F.size("tokens") > 0)
-        model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, maxIter=max_iter, inputCol="tokens", outputCol="_v").fit(docs)
+        parts = int(min(max(docs.count() // texts_per_partition, 1), 1000))
+        model = Word2Vec(numPartitions=parts, vectorSize=dim, minCount=min_count, seed=seed, maxIter=max_iter, inputCol="tokens", outputCol="_v").fit(docs)
         vecs = model.getVectors().select(
             F.lit(lang).alias("lang"), F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector")
         )

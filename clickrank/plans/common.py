@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.context import input_fingerprint, job_path
 from clickrank.operators.catalog import load_catalog
-from clickrank.sources.tables import load_table, table_path
+from clickrank.sources.tables import find_table, load_table
 
 
 def train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_runs(spark: SparkSession, base: str) -> list[str]:
-    """Sub-folders of ``base`` that hold a committed Spark write, in name order."""
+    """Sub-folders of ``base`` that hold a committed Spark write, oldest first."""
     hp, fs = _fs(spark, base)
     if not fs.exists(hp):
         return []
     found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(base.rstrip("/") + "/*/_SUCCESS")) or []
-    return sorted(str(st.getPath().getParent().toString()) for st in found)
+    return [path for _, path in sorted((st.getModificationTime(), str(st.getPath().getParent().toString())) for st in found)]
 
 
 def stored_table(
@@ -73,11 +73,11 @@ def stored_table(
     stopped write leaves an uncommitted folder that is never read; the next run
     writes a new folder, so a reader always sees exactly one complete table.
     """
-    key = input_fingerprint(spark, *[table_path(data_dir, t) for t in inputs])
+    key = input_fingerprint(spark, *[find_table(spark, data_dir, t) for t in inputs])
     base = job_path(spark, "tables", f"{name}-{key}")
     runs = [] if force else committed_runs(spark, base)
     if runs:
-        return runs[0]
+        return runs[-1]
     path = f"{base}/{uuid.uuid4().hex[:12]}"
     writer = build().write.mode("errorifexists")
     if partition_by:

@@ -124,11 +124,11 @@ def _validate(spark, train, held, items, setting, inter_cache=None):
     item_f = fz.item_factors(model, item_codes).select("item_id", "features").persist()
     counts = ia.view_counts(held_sessions.drop("item_bought")).select("seq", "item_id", F.col("views").alias("c"))
     folded = fz.fold_in(item_f, counts, setting["regularization"], alpha=setting["alpha_val"], scale_reg=True, vec="features")
-    recs = fz.recommend(folded, item_f, K)
+    recs = fz.recommend(folded, item_f, K).persist()
     graded = evl.grade_recommendations(recs, held_sessions.select("seq", "item_bought"), items)
     scores = evl.ndcg(graded).persist()
     tag = "_".join(f"{k}={v}" for k, v in setting.items())
-    common.write_run(scores.withColumn("setting", F.lit(tag)), spark, "validation/als_scores", partition_by="setting")
+    common.write_run(graded.join(recs.select("seq", "rank", "score"), ["seq", "rank"]).withColumn("setting", F.lit(tag)), spark, "validation/als_scores", partition_by="setting")
     summary = evl.evaluation_summary(scores).withColumnRenamed("share_positive", "ndcg_gt_0")
     out = summary.select(
         F.lit(float(setting["buy_weight"])).alias("buy_weight"),

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank import schemas
+from clickrank.context import path_exists
 
 TABLE_SCHEMAS = {
     "train_sessions": schemas.TRAIN_SESSIONS,
@@ -29,6 +30,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The table's Parquet path, or that of its JSON Lines file or folder if only this exists."""
+    path = table_path(data_dir, name)
+    if not path_exists(spark, path):
+        for ending in (".jl.gz", ".jsonl.gz", ".json.gz", ".jl", ".jsonl", ".json"):
+            other = path.removesuffix(".parquet") + ending
+            if path_exists(spark, other):
+                return other
+    return path
+
+
+def number_lines(df: DataFrame, name: str = "seq") -> DataFrame:
+    """``df``, read from text files, with each row's 0-based line number over all files in order of path.
+
+    Spark reads a file in splits.  Rows are counted by split, and each split starts
+    where those before it end, so only one count for each split is gathered.
+    """
+    split = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"))
+    sizes = split.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", "_start", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return split.join(F.broadcast(offsets), ["_file", "_start"]).select((F.col("_id") + F.col("_offset")).alias(name), *df.columns)
+
+
 def _is_json(path: str) -> bool:
     p = path.lower()
     return p.endswith((".jl", ".jl.gz", ".jsonl", ".jsonl.gz", ".json", ".json.gz"))
@@ -44,15 +69,14 @@ def read_sessions(spark: SparkSession, path: str, labelled: bool = True, nrows:
     """Session histories: ``seq, user_history[, item_bought]``.
 
     A Parquet input carries ``seq``.  A JSON Lines input has no id column, so
-    ``seq`` becomes the line number: a gzip file is one split, where
-    ``monotonically_increasing_id`` counts lines from 0.  ``nrows`` keeps the
-    first ``nrows`` sessions.
+    ``seq`` becomes the line number, counted over all files of a folder.
+    ``nrows`` keeps the first ``nrows`` sessions.
     """
     schema = schemas.TRAIN_SESSIONS if labelled else schemas.TEST_SESSIONS
     if _is_json(path):
         raw_schema = schemas.StructType([f for f in schema.fields if f.name != "seq"])
         df = spark.read.schema(raw_schema).json(path)
-        df = df.select(F.monotonically_increasing_id().alias("seq"), *raw_schema.fieldNames())
+        df = number_lines(df)
     else:
         df = spark.read.schema(schema).parquet(path)
     if nrows is not None:
@@ -82,7 +106,7 @@ def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
             .select(
                 F.lit(lang).alias("lang"),
                 F.col("p")[0].alias("token"),
-                F.transform(F.slice("p", 2, 1 << 20), lambda x: x.cast("float")).alias("vector"),
+                F.transform(F.slice("p", F.lit(2), F.size("p")), lambda x: x.cast("float")).alias("vector"),
             )
         )
     return _read(spark, path, schemas.WORD_VECTORS)
@@ -94,7 +118,7 @@ def read_session_risk(spark: SparkSession, path: str) -> DataFrame:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its explicit schema."""
-    path = table_path(data_dir, name)
+    path = find_table(spark, data_dir, name)
     if name == "train_sessions":
         return read_sessions(spark, path, labelled=True)
     if name == "test_sessions":

@@ -10,6 +10,7 @@ sales counts) live in Spark's checkpointed state store.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -17,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank import schemas
-from clickrank.context import input_fingerprint, job_path
+from clickrank.context import job_path
 from clickrank.operators import baselines as bl
 from clickrank.operators import events as ev
 
 EPOCH_PREFIX = "epoch="
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 32) -> DataFrame:
     """A streaming read of Parquet session files with an explicit schema.
 
     ``path`` is a folder that receives new files, or one file, which is watched
@@ -40,8 +41,8 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int =
 
 
 def stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """(checkpoint, output) folders of a stream, keyed by its source so a rerun resumes it."""
-    base = job_path(spark, "streams", f"{name}-{input_fingerprint(spark, source)}")
+    """(checkpoint, output) folders of a stream, keyed by its source's path, so a run after new files arrived reads only those."""
+    base = job_path(spark, "streams", f"{name}-{hashlib.md5(source.encode()).hexdigest()[:16]}")
     return f"{base}/checkpoint", f"{base}/out"
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch counterparts and survive a rerun without duplicates."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 
 from clickrank.plans import baselines, events, streams
@@ -24,3 +26,16 @@ def test_stream_recommendations_and_sellers(spark):
         counts[i] = counts.get(i, 0) + 1
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert [(r["item_id"], r["n_buys"]) for r in top] == want
+
+
+def test_stream_reads_only_new_files_after_a_restart(spark, tmp_path):
+    source = tmp_path / "in" / "train_sessions.parquet"
+    source.mkdir(parents=True)
+    table = pq.read_table(f"{data_dir('sf0.01')}/train_sessions.parquet")
+    pq.write_table(table.slice(0, 500), source / "a.parquet")
+    first = {r["item_id"]: r["n_buys"] for r in streams.stream_top_sellers(spark, str(source.parent)).collect()}
+    pq.write_table(table.slice(500, 700), source / "b.parquet")
+    second = streams.stream_top_sellers(spark, str(source.parent)).collect()
+    counts = Counter(table.slice(0, 1200).column("item_bought").to_pylist())
+    assert [(r["item_id"], r["n_buys"]) for r in second] == sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:10]
+    assert sum(first.values()) < sum(r["n_buys"] for r in second)
