@@ -8,7 +8,7 @@ each profile costs one join and one or two aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import epoch_seconds, view_item, wallclock_time
@@ -340,3 +340,37 @@ def query_popularity(searches: DataFrame, k: int = 20) -> DataFrame:
     return per_text.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
         "lang", "rank", "query_norm", "n_sessions", "n_events"
     )
+
+
+def gap_profile(sessions: DataFrame, languages: DataFrame, quantiles: dict[str, float]) -> DataFrame:
+    """lang_seq, n_gaps, mean_gap, the named ``quantiles`` and max_gap of the seconds between events next to each other in time.
+
+    ``sessions`` holds seq and user_history, ``languages`` seq and lang_seq (null: ``pt``).
+    Gaps are taken inside the row.  Equal ones are counted before anything is sorted, so
+    a window only sees the different lengths, which the span of the data bounds.
+    """
+    times = F.array_sort(F.filter(F.transform("user_history", lambda e: wallclock_time(e["event_timestamp"])), lambda t: t.isNotNull()))
+    gaps = F.transform(F.array(times), lambda t: F.zip_with(F.slice(t, F.lit(2), F.size(t)), t, lambda after, before: F.timestamp_diff("SECOND", before, after)))[0]
+    rows = sessions.select("seq", F.explode_outer(gaps).alias("gap")).where("gap is not null")
+    counts = rows.join(languages, "seq", "left").groupBy(F.coalesce("lang_seq", F.lit("pt")).alias("lang_seq"), "gap").agg(F.count(F.lit(1)).alias("n"))
+    market = Window.partitionBy("lang_seq")
+    placed = counts.select("*", F.sum("n").over(market).alias("total"), F.sum("n").over(market.orderBy("gap")).alias("upto"))
+
+    def quantile(q: float) -> Column:
+        spot = F.lit(q) * (F.col("total") - 1)
+        low, high = (F.min(F.when(F.col("upto") > edge, F.col("gap"))) for edge in (F.floor(spot), F.ceil(spot)))
+        return low + (high - low) * F.first(spot - F.floor(spot))
+
+    return placed.groupBy("lang_seq").agg(
+        F.sum("n").alias("n_gaps"),
+        (F.sum(F.col("gap") * F.col("n")) / F.sum("n")).alias("mean_gap"),
+        *[quantile(q).alias(name) for name, q in quantiles.items()],
+        F.max("gap").alias("max_gap"),
+    )
+
+
+def price_outliers(items: DataFrame, factor: float = 100.0) -> DataFrame:
+    """item_id, domain_id, price, domain_median, ratio of items priced over ``factor`` times their domain's median."""
+    medians = items.where("price > 0 and domain_id is not null").groupBy("domain_id").agg(F.median("price").alias("domain_median"))
+    rows = items.join(medians, "domain_id").withColumn("ratio", F.col("price") / F.col("domain_median"))
+    return rows.where(F.col("price") > factor * F.col("domain_median")).select("item_id", "domain_id", "price", "domain_median", "ratio")

@@ -413,3 +413,41 @@ SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY n_sessions DESC,
   n_sessions, n_events
 FROM a QUALIFY rank <= 20
 """
+
+
+GAP_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+
+
+def session_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pauses between consecutive events per market, over training and test sessions, to tune where visits are split."""
+    items = common.items(spark, data_dir)
+    parts = []
+    for number, sessions in enumerate((common.train(spark, data_dir), common.test(spark, data_dir))):
+        key = F.struct(F.lit(number).alias("source"), "seq").alias("seq")
+        parts.append((sessions.select(key, "user_history"), session_language(sessions, items).select(key, "lang_seq")))
+    return pr.gap_profile(parts[0][0].unionByName(parts[1][0]), parts[0][1].unionByName(parts[1][1]), GAP_QUANTILES)
+
+
+_GAPS = " UNION ALL ".join(
+    f"""SELECT coalesce(l.lang_seq, 'pt') AS lang_seq, date_diff('second', lag(t) OVER (PARTITION BY h.seq ORDER BY t), t) AS gap
+  FROM (SELECT seq, {q.wallclock('e.event_timestamp')} AS t FROM ({q.history(table, False)})) h LEFT JOIN {name} l ON l.seq = h.seq WHERE t IS NOT NULL"""
+    for table, name in (("train_sessions", "train_lang"), ("test_sessions", "test_lang"))
+)
+SESSION_GAP_PROFILE_SQL = f"""
+WITH {q.ITEMS}, {q.session_lang('train_sessions', 'train_lang')}, {q.session_lang('test_sessions', 'test_lang')},
+gaps AS ({_GAPS})
+SELECT lang_seq, count(*) AS n_gaps, avg(gap) AS mean_gap, {', '.join(f'quantile_cont(gap, {v}) AS {k}' for k, v in GAP_QUANTILES.items())}, max(gap) AS max_gap
+FROM gaps WHERE gap IS NOT NULL GROUP BY lang_seq
+"""
+
+
+def price_outlier_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items priced over 100 times their domain's median, most likely entry errors."""
+    return pr.price_outliers(common.items(spark, data_dir))
+
+
+PRICE_OUTLIER_ITEMS_SQL = f"""
+WITH {q.ITEMS}, m AS (SELECT domain_id, median(price) AS domain_median FROM items WHERE price > 0 AND domain_id IS NOT NULL GROUP BY domain_id)
+SELECT i.item_id, i.domain_id, i.price, m.domain_median, i.price / m.domain_median AS ratio
+FROM items i JOIN m ON m.domain_id = i.domain_id WHERE i.price > 100 * m.domain_median
+"""

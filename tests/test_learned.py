@@ -1,8 +1,13 @@
 """Quality laws of approximate and learned jobs on the sf0.01 tables."""
 
+from collections import Counter
+
+import numpy as np
 from pyspark.sql import functions as F
 
-from clickrank.plans import factors, text
+from clickrank.operators import baselines, evaluation
+from clickrank.operators.sampling import sample_sessions
+from clickrank.plans import common, factors, hybrid, text
 from tests.oracle import data_dir
 
 
@@ -26,10 +31,55 @@ def test_word_vectors_shape(spark):
     assert {r["lang"] for r in rows} <= {"pt", "es"}
 
 
-def test_als_validation_scores(spark):
-    from clickrank.plans import baselines
+def test_related_words_have_near_vectors(spark):
+    """Words of one product domain lie closer together than words of different ones."""
+    folder = data_dir("sf0.01")
+    learned = {r["token"]: np.array(r["vector"]) for r in text.train_word_vectors(spark, folder).where("lang = 'pt'").collect()}
+    domains = {}
+    for r in spark.read.parquet(f"{folder}/item_catalog.parquet").where("domain_id like 'MLB%'").select("title", "domain_id").collect():
+        for w in r["title"].lower().split():
+            domains.setdefault(w, Counter())[r["domain_id"]] += 1
+    own = {w: d.most_common(1)[0][0] for w, d in domains.items() if w in learned and d.total() > 4 and d.most_common(1)[0][1] > 0.8 * d.total()}
+    words = sorted(own)
+    unit = np.array([learned[w] / np.linalg.norm(learned[w]) for w in words])
+    nearest = (unit @ unit.T - 2 * np.eye(len(words))).argmax(1)
+    hits = np.mean([own[words[i]] == own[w] for i, w in zip(nearest, words)])
+    shares = np.array(list(Counter(own.values()).values())) / len(words)
+    assert hits > 1.5 * (shares**2).sum()
+
+
+def test_als_beats_top_sellers_on_the_same_sessions(spark):
+    folder = data_dir("sf0.01")
+    als = factors.als_holdout_validation(spark, folder).first()
+    train, items = common.train(spark, folder), common.items(spark, folder)
+    held = sample_sessions(train, 0.2, 42)
+    rest, labels = train.join(held, "seq", "left_anti"), train.join(held, "seq", "left_semi").select("seq", "item_bought")
+    lists = labels.select("seq", baselines.id_array(baselines.top_sellers(rest, 10)).alias("items"))
+    sellers = evaluation.evaluation_summary(evaluation.ndcg(evaluation.grade_recommendations(baselines.to_long(lists), labels, items))).first()
+    assert als["n_scored"] * als["mean_ndcg"] > sellers["n_scored"] * sellers["mean_ndcg"]
+
+
+def test_factor_scores_are_inner_products(spark):
+    folder = data_dir("sf0.001")
+    vectors = {r["id"]: np.array(r["features"]) for r in factors.fit_als(spark, folder).where("kind = 'item'").collect()}
+    lines = factors.export_item_factors(spark, folder)
+    assert lines.count() == len(vectors)
+    items = factors._title_factors(spark, folder)
+    known = {r["item_id"]: np.array(r["vector"]) for r in items.collect()}
+    solved = {r["seq"]: np.array(r["features"]) for r in factors.fold_in(spark, folder).collect()}
+    ranked = factors.factor_topk(spark, folder).collect()
+    assert ranked and all(np.isclose(r["score"], solved[r["seq"]] @ known[r["item_id"]], atol=1e-5) for r in ranked)
+
+
+def test_reloaded_model_recommends_the_same(spark):
+    rows = factors.model_roundtrip(spark, data_dir("sf0.001"))
+    assert rows.count() > 0 and rows.where("not same").count() == 0
+
 
-    als = factors.als_holdout_validation(spark, data_dir("sf0.01")).first()
-    base = baselines.most_viewed_validation(spark, data_dir("sf0.01")).first()
-    assert als["n_scored"] > 0 and 0.0 <= als["mean_ndcg"] <= 1.0
-    assert base["n_scored"] > 0
+def test_hybrid_gives_each_session_ten_items_from_one_source(spark):
+    folder = data_dir("sf0.001")
+    wide = hybrid.hybrid_submission(spark, folder)
+    test = common.test(spark, folder)
+    assert wide.count() == test.count() == wide.dropna().count()
+    per = hybrid.hybrid_recommend(spark, folder).groupBy("seq").agg(F.count("*").alias("n"), F.countDistinct("source").alias("sources"), F.countDistinct("item_id").alias("items"))
+    assert per.where("n <> 10 or sources <> 1 or items <> 10").count() == 0
