@@ -134,17 +134,24 @@ def train(texts: list[str], labels: list[int], least_texts: int = 9000, batch: i
     return network
 
 
-def fit(labelled: DataFrame, most_documents: int = 3000, most_bytes: int = 16_384) -> ByteNetwork:
-    """Learn from ``labelled`` (text, quality of 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, most_documents: int = 3000, most_bytes: int = 16_384) -> ByteNetwork:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality of 0 or 1).
 
-    The sample is bounded: at most ``most_documents`` texts chosen by a hash of
-    the text, none longer than ``most_bytes``.  Texts in it are used whole.  Without
-    any labelled text, every document will score 0.5.
+    The sample is bounded: about ``most_documents`` labels chosen by a hash of their
+    id, less those of texts that are null or longer than ``most_bytes``.  Texts in it
+    are used whole.  Without any labelled text, every document will score 0.5.
+
+    The choice is made among the labels, so only a few thousand ids travel to the
+    documents and only the chosen texts leave them.
     """
-    rows = labelled.select("text", F.col("quality").cast("int").alias("quality")).where(f"text is not null and quality is not null and octet_length(text) <= {most_bytes}")
-    sample = rows.orderBy(F.xxhash64("text"), "text", "quality").limit(most_documents).toPandas()
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality is not null")
+    share = most_documents / max(known.count(), 1)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.select("doc_id", "text").where(f"text is not null and octet_length(text) <= {most_bytes}")
+    sample = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "quality").toPandas()
     if sample.empty:
         return ByteNetwork([np.zeros_like(w) for w in ByteNetwork.initial().weights])
+    sample = sample.sort_values(["doc_id", "text", "quality"])
     return train(sample["text"].tolist(), sample["quality"].tolist())
 
 
@@ -171,6 +178,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from the labels of the two thirds that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where("quality is not null")
-    network = fit(docs.where(~held_out).join(labels, "doc_id"))
+    network = fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")

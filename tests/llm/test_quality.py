@@ -59,7 +59,7 @@ def test_a_text_scores_the_same_alone_and_in_a_batch(docs, none):
     texts = [np.frombuffer((r.text or "").encode(), np.uint8) for r in docs.collect()]
     assert np.allclose(network.score(texts), [network.score([t])[0] for t in texts], atol=1e-5)
     assert quality_model.score(none, network).count() == 0
-    assert quality_model.score(docs, quality_model.fit(none.selectExpr("text", "1 quality"))).where("score = 0.5").count() == docs.count()
+    assert quality_model.score(docs, quality_model.fit(docs, none.selectExpr("doc_id", "1 quality"))).where("score = 0.5").count() == docs.count()
 
 
 def test_gradients_match_differences():
