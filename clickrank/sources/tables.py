@@ -1,7 +1,7 @@
 """Readers of the raw tables, always with an explicit schema.
 
 Inputs may be Parquet (one file or folder per table) or JSON Lines, optionally
-gzipped, as the original competition files are.  For JSON Lines the session
+gzipped.  For JSON Lines the session
 number ``seq`` is the 0-based line number; it is assigned once, right after the
 scan, before any shuffle can reorder rows.
 """
