@@ -94,8 +94,8 @@ def timed_events(df: DataFrame, history: Column, keep: list[str]) -> DataFrame:
 def event_gaps(sessions: DataFrame, wrap_days: bool = True) -> DataFrame:
     """Seconds since the previous event (by position) within each session.
 
-    ``time_diff`` is reduced modulo one day when ``wrap_days`` (the reference
-    behaviour); ``raw_diff`` is the plain difference.
+    ``time_diff`` is reduced modulo one day when ``wrap_days``;
+    ``raw_diff`` is the plain difference.
     """
     rows = timed_events(sessions, F.col("user_history"), ["seq"])
     diff = wrap_day(F.col("raw_diff")) if wrap_days else F.col("raw_diff")
