@@ -13,10 +13,11 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
 
     Links are rewired in turns (larger neighbours, then smaller ones, to the
     smallest neighbour) until each component is a star, which takes a number of
-    turns that grows with the logarithm of its size.  Every turn is written to the
-    shared work folder.  Nothing but a count and a checksum reaches the driver.
+    turns that grows with the logarithm of its size.  The links, which a turn reads
+    several times, and the result of every turn are written to the shared work
+    folder.  Nothing but a count and a checksum reaches the driver.
     """
-    stars = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    stars = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), name)
     before = None
     while True:
         least = stars.groupBy("u").agg(F.min("v").alias("m"))
