@@ -210,11 +210,6 @@ def top_domain_inventory(items: DataFrame, top_domains: DataFrame) -> DataFrame:
 
 def purchase_country(sessions: DataFrame, items: DataFrame) -> DataFrame:
     """seq, pos, event_type, country: search rows and the buy row, tagged with the bought item's market."""
-    s = sessions.join(
-        items.select(F.col("item_id").alias("item_bought"), F.substring("domain_id", 1, 3).alias("country")),
-        "item_bought",
-        "left",
-    )
     tagged = F.filter(
         F.transform(
             F.col("user_history"), lambda e, i: F.struct(i.alias("pos"), e["event_type"].alias("event_type"))
@@ -224,7 +219,13 @@ def purchase_country(sessions: DataFrame, items: DataFrame) -> DataFrame:
     rows = F.concat(
         tagged, F.array(F.struct(F.size("user_history").alias("pos"), F.lit("buy").alias("event_type")))
     )
-    return s.select("seq", "country", F.inline_outer(rows)).where(F.col("pos").isNotNull()).select(
+    # Only the rows to return meet the items, not whole histories.
+    s = sessions.select("seq", "item_bought", rows.alias("rows")).join(
+        items.select(F.col("item_id").alias("item_bought"), F.substring("domain_id", 1, 3).alias("country")),
+        "item_bought",
+        "left",
+    )
+    return s.select("seq", "country", F.inline_outer("rows")).where(F.col("pos").isNotNull()).select(
         "seq", F.col("pos").cast("int"), "event_type", "country"
     )
 

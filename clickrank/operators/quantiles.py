@@ -1,16 +1,17 @@
 """Exact quantiles without gathering a column into one task.
 
-Values are range-partitioned and sorted; each partition reports its row count
-(one small number per partition reaches the driver), which gives every row its
-global 0-based position.  Only the few rows at the requested positions are
-collected, and linear interpolation between them gives the quantiles.
+Equal values are counted first, so a value that many rows share is one row from
+then on.  The distinct values are range-partitioned; each partition reports how
+many rows it stands for (one small number per partition reaches the driver), which
+tells the partitions that hold the requested positions.  Only those are ordered,
+and linear interpolation between the values found there gives the quantiles.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,32 +19,31 @@ def order_statistics(values: DataFrame, col: str, positions: list[int]) -> dict[
     """Values at the given 0-based positions of ``col`` sorted ascending (nulls excluded)."""
     spark = values.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (
+    counted = (
         values.select(F.col(col).alias("v"))
         .where(F.col("v").isNotNull())
+        .groupBy("v")
+        .agg(F.count(F.lit(1)).alias("n"))
         .repartitionByRange(parts, "v")
-        .sortWithinPartitions("v")
-        .select("v", F.spark_partition_id().alias("p"), F.monotonically_increasing_id().alias("m"))
-        .select("v", "p", (F.col("m") - F.shiftleft(F.col("p").cast("bigint"), 33)).alias("i"))
+        .select("v", "n", F.spark_partition_id().alias("p"))
     ).persist()
-    sizes = sorted((r[0], r[1]) for r in ordered.groupBy("p").count().collect())
-    offsets, run = {}, 0
-    for p, c in sizes:
-        offsets[p] = run
-        run += c
-    wanted = {}
-    for pos in set(positions):
-        for p, c in sizes:
-            if offsets[p] <= pos < offsets[p] + c:
-                wanted.setdefault(p, []).append(pos - offsets[p])
-    if not wanted:
-        ordered.unpersist()
-        return {}
-    cond = F.lit(False)
-    for p, idx in wanted.items():
-        cond = cond | ((F.col("p") == p) & F.col("i").isin(idx))
-    found = {offsets[r["p"]] + r["i"]: r["v"] for r in ordered.where(cond).collect()}
-    ordered.unpersist()
+    wanted, run = {}, 0
+    for p, n in sorted(tuple(r) for r in counted.groupBy("p").agg(F.sum("n")).collect()):
+        inside = [pos for pos in set(positions) if run <= pos < run + n]
+        if inside:
+            wanted[p] = run, inside
+        run += n
+    end = F.sum("n").over(Window.partitionBy("p").orderBy("v"))
+    ends = counted.where(F.col("p").isin(list(wanted))).select("v", "n", "p", end.alias("end"))
+    hit = F.lit(False)
+    for p, (before, inside) in wanted.items():
+        for pos in inside:
+            hit = hit | ((F.col("p") == p) & (F.col("end") > pos - before) & (F.col("end") - F.col("n") <= pos - before))
+    found = {}
+    for r in ends.where(hit).collect():
+        before, inside = wanted[r["p"]]
+        found |= {pos: r["v"] for pos in inside if r["end"] - r["n"] <= pos - before < r["end"]}
+    counted.unpersist()
     return found
 
 

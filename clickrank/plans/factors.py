@@ -172,10 +172,11 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked
 
 
-def als_submission_recs(spark: SparkSession, data_dir: str, save: bool = True) -> tuple[DataFrame, DataFrame]:
+def als_submission_recs(spark: SparkSession, data_dir: str, save: bool = True, served: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(recs, test): factor recommendations for test sessions trained together with training sessions.
 
     Test ids are shifted by max(train.seq) + 1 for training and shifted back in ``recs``.
+    Sessions in ``served`` (seq) take part in training but are not ranked.
     """
     train, test = common.train(spark, data_dir), common.test(spark, data_dir)
     offset = combined_offset(train)
@@ -184,9 +185,10 @@ def als_submission_recs(spark: SparkSession, data_dir: str, save: bool = True) -
     model, seq_codes, item_codes = _fit(inter, SETTING)
     if save:
         fz.save_model(model, seq_codes, item_codes, job_path(spark, "models", f"als-submission-{uuid.uuid4().hex[:12]}"))
-    users = fz.session_factors(model, seq_codes).where(F.col("seq") >= offset)
-    recs = fz.recommend(users, fz.item_factors(model, item_codes), K).withColumn("seq", F.col("seq") - F.lit(offset))
-    return recs, test
+    users = fz.session_factors(model, seq_codes).where(F.col("seq") >= offset).withColumn("seq", F.col("seq") - F.lit(offset))
+    if served is not None:
+        users = users.join(served.select("seq").distinct(), "seq", "left_anti")
+    return fz.recommend(users, fz.item_factors(model, item_codes), K), test
 
 
 def als_submission(spark: SparkSession, data_dir: str) -> DataFrame:

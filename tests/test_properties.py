@@ -84,3 +84,11 @@ def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "x double").repartition(5)
     got = exact_quantiles(df, "x", [0.0, 0.1, 0.5, 0.95, 1.0], 501)
     assert np.allclose(got, np.quantile(vals, [0.0, 0.1, 0.5, 0.95, 1.0]))
+
+
+def test_exact_quantiles_of_a_value_that_most_rows_share(spark):
+    vals = np.array([0.0] * 400 + [-0.0] * 50 + [-2.5, -1.0, 3.0, 3.0, 7.5])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double").repartition(7)
+    qs = [0.0, 0.002, 0.003, 0.5, 0.993, 0.999, 1.0]
+    assert np.allclose(exact_quantiles(df, "x", qs, len(vals)), np.quantile(vals, qs))
+    assert exact_quantiles(df.where("x > 100"), "x", [0.5], 0) == [None]
