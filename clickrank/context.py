@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -65,6 +65,13 @@ def run_path(spark: SparkSession, name: str) -> str:
     return job_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back, so that later steps do not compute it again."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short key that changes when any input path, its size or its modification time changes."""
     jvm = spark._jvm
