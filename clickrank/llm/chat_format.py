@@ -4,12 +4,12 @@ Calls and results are matched by conversation and identifier, arguments are
 checked against the tools' parameters, and everything is put in an order in which
 each event follows what it depends on.  There is one row for each event, so a
 conversation of any length is never gathered in one place: sorting by
-``conv_id, turn, step, kind, call_id`` gives the transcript.
+``conv_id, turn, step, kind, call_id, nth`` gives the transcript.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.llm.tables import stored
@@ -22,16 +22,32 @@ def canonical(json: Column) -> Column:
     return F.to_json(F.try_parse_json(json))
 
 
+def needed_calls(calls: DataFrame) -> DataFrame:
+    """(call, turn, needs): each of ``calls`` with the key of the call whose result it uses, if there is one.
+
+    ``calls`` has (call, turn, needs), where ``call`` is a key of (conv_id, call_id, nth)
+    and ``needs`` an identifier.  If that is used more than once, the last such call up to
+    the same turn is meant, or else the first one after it.  A call that needs its own
+    identifier means the call before it.
+    """
+    free = calls.where("needs is null").select("call", "turn", F.lit(None).cast(calls.schema["call"].dataType).alias("needs"))
+    made = calls.select("call", "turn", F.col("call.call_id").alias("id"), F.col("call.nth").alias("nth"))
+    asked = calls.where("needs is not null").select("call", "turn", F.col("needs").alias("id"), F.lit(None).cast("int").alias("nth"))
+    same = Window.partitionBy("call.conv_id", "id")
+    before = F.when(F.col("id") == F.col("call.call_id"), F.greatest(F.col("call.nth") - 1, F.lit(1))).otherwise(F.max("nth").over(same.orderBy("turn")))
+    found = made.unionByName(asked).select("call", "turn", "id", "nth", F.coalesce(before, F.min("nth").over(same)).alias("found")).where("nth is null")
+    needs = F.when(F.col("found").isNotNull(), F.struct(F.col("call.conv_id").alias("conv_id"), F.col("id").alias("call_id"), F.col("found").alias("nth")))
+    return free.unionByName(found.select("call", "turn", needs.alias("needs")))
+
+
 def call_steps(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, step, turn): how many calls must be answered before this one, and the latest turn among them and itself.
+    """(call, step, turn): how many calls must be answered before this one, and the latest turn among them and itself.
 
-    ``calls`` has (conv_id, call_id, turn, needs), the last naming the call whose result
-    it uses; unknown ones are ignored.  Every round doubles the distance looked back.
-    Calls that wait for each other in a circle get a null step.
+    ``calls`` has (call, turn, needs), the last being the key of the call whose result it
+    uses.  Every round doubles the distance looked back.  Calls that wait for each other in
+    a circle get a null step.
     """
-    known = calls.select("conv_id", F.col("call_id").alias("needs"), F.lit(True).alias("known"))
-    needs = F.when(F.col("known"), F.col("needs"))
-    steps = calls.join(known, ["conv_id", "needs"], "left").select("conv_id", "call_id", "turn", needs.alias("needs"), needs.isNotNull().cast("long").alias("step"))
+    steps = calls.withColumn("step", F.col("needs").isNotNull().cast("long"))
     left = None
     while True:
         steps = stored(steps, "call-steps")
@@ -39,9 +55,9 @@ def call_steps(calls: DataFrame) -> DataFrame:
         if now in (0, left):
             break
         left = now
-        back = steps.select("conv_id", F.col("call_id").alias("needs"), F.col("needs").alias("next"), F.col("step").alias("more"), F.col("turn").alias("other"))
-        steps = steps.join(back, ["conv_id", "needs"], "left").select("conv_id", "call_id", F.greatest("turn", "other").alias("turn"), F.col("next").alias("needs"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step"))
-    return steps.select("conv_id", "call_id", F.when(F.col("needs").isNull(), F.col("step")).alias("step"), "turn")
+        back = steps.select(F.col("call").alias("needs"), F.col("needs").alias("next"), F.col("step").alias("more"), F.col("turn").alias("other"))
+        steps = steps.join(back, "needs", "left").select("call", F.greatest("turn", "other").alias("turn"), F.col("next").alias("needs"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step"))
+    return steps.select("call", F.when(F.col("needs").isNull(), F.col("step")).alias("step"), "turn")
 
 
 def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -67,27 +83,29 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, para
     """One row for each message, call and result: its place, its link, its errors and its JSON.
 
     ``messages`` has (conv_id, turn, role, text), ``calls`` (conv_id, turn, call_id, name,
-    arguments, needs), ``results`` (conv_id, turn, call_id, content).  If an identifier is
-    used more than once in a conversation, its first call and its first result count.
-    Results follow their call, whatever turn they were logged in.  ``link`` tells calls
-    without a result (``unanswered``) and results without a call (``orphan``) from ``linked``
-    ones.  Calls and results without an identifier can't be linked and are orphans.
+    arguments, needs), ``results`` (conv_id, turn, call_id, content).  An identifier may be
+    used more than once in a conversation: its ``nth`` call belongs to its ``nth`` result,
+    in the order of turns.  Results follow their call, whatever turn they were logged in.
+    ``link`` tells calls without a result (``unanswered``), results without a call
+    (``orphan``) and results beyond the number of calls (``surplus``, they follow the last
+    call) from ``linked`` ones.  Calls and results without an identifier can't be linked and
+    are orphans.  A null conversation is one like any other.
     """
-    whole = ["conv_id", "call_id"]
-    call = calls.where("call_id is not null").groupBy(*whole).agg(F.min(F.struct("turn", "name", "arguments", "needs")).alias("c")).select(*whole, "c.*")
-    call = argument_errors(call.drop("turn").join(call_steps(call), whole), parameters)
-    result = results.where("call_id is not null").groupBy(*whole).agg(F.min(F.struct("turn", "content")).alias("r"))
-    linked = call.withColumn("called", F.lit(True)).join(result, whole, "full")
-    linked = linked.select(*whole, F.coalesce("turn", "r.turn").alias("turn"), "step", "name", "arguments", "errors", "called", "r", F.when(F.col("called").isNull(), "orphan").when(F.col("r").isNull(), "unanswered").otherwise("linked").alias("link"))
-    lost = calls.where("call_id is null").select("conv_id", "call_id", "turn", F.lit(CALL).alias("kind"), F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), "name", F.lit("assistant").alias("role"))).alias("json"))
-    lost = lost.unionByName(results.where("call_id is null").select("conv_id", "call_id", "turn", F.lit(RESULT).alias("kind"), F.to_json(F.struct("content", F.lit("tool").alias("role"))).alias("json")))
     called = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("assistant").alias("role")))
-    answered = F.to_json(F.struct(F.col("r.content").alias("content"), F.col("call_id").alias("id"), F.lit("tool").alias("role")))
+    answered = F.to_json(F.struct("content", F.col("call_id").alias("id"), F.lit("tool").alias("role")))
     said = F.to_json(F.struct(F.col("text").alias("content"), "role"))
-    columns = ["conv_id", "turn", "step", "kind", "call_id", "link", "errors", "json"]
     none = F.lit(None)
-    event = F.explode(F.filter(F.array(F.when(F.col("called"), F.struct(F.lit(CALL).alias("kind"), called.alias("json"))), F.when(F.col("r").isNotNull(), F.struct(F.lit(RESULT).alias("kind"), answered.alias("json")))), lambda e: e.isNotNull())).alias("e")
-    tools = linked.select("*", event).select("conv_id", "turn", "step", "e.kind", "call_id", "link", F.when(F.col("e.kind") == CALL, F.col("errors")).alias("errors"), "e.json")
-    talk = messages.select("conv_id", "turn", F.lit(0).cast("long").alias("step"), F.lit(MESSAGE).alias("kind"), none.cast("string").alias("call_id"), none.cast("string").alias("link"), none.cast("array<string>").alias("errors"), said.alias("json"))
-    alone = lost.select("conv_id", "turn", F.lit(0).cast("long").alias("step"), "kind", "call_id", F.lit("orphan").alias("link"), none.cast("array<string>").alias("errors"), "json")
+    made = argument_errors(calls, parameters).select("conv_id", "turn", F.lit(CALL).alias("kind"), "call_id", "needs", "errors", called.alias("json"))
+    given = results.select("conv_id", "turn", F.lit(RESULT).alias("kind"), "call_id", none.cast("string").alias("needs"), none.cast("array<string>").alias("errors"), answered.alias("json"))
+    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id", "kind").orderBy("turn", "json", "needs"))
+    number = lambda events: events.where("call_id is not null").withColumn("nth", nth)
+    steps = call_steps(needed_calls(number(made).select(F.struct("conv_id", "call_id", "nth").alias("call"), "turn", "needs")))
+    same = Window.partitionBy("conv_id", "call_id")
+    events = number(made.unionByName(given)).withColumn("calls", F.count_if(F.col("kind") == CALL).over(same)).withColumn("results", F.count_if(F.col("kind") == RESULT).over(same))
+    link = F.when(F.col("calls") == 0, "orphan").when(F.col("nth") > F.col("calls"), "surplus").when(F.col("nth") > F.col("results"), "unanswered").otherwise("linked")
+    place = F.struct("conv_id", "call_id", F.least("nth", F.col("calls").cast("int")).alias("nth"))
+    columns = ["conv_id", "turn", "step", "kind", "call_id", "nth", "link", "errors", "json"]
+    tools = events.withColumn("link", link).withColumn("call", place).join(steps.withColumnRenamed("turn", "later"), "call", "left").withColumn("turn", F.coalesce("later", "turn"))
+    alone = made.unionByName(given).where("call_id is null").withColumns({"step": F.lit(0).cast("long"), "nth": none.cast("int"), "link": F.lit("orphan")})
+    talk = messages.select("conv_id", "turn", F.lit(0).cast("long").alias("step"), F.lit(MESSAGE).alias("kind"), none.cast("string").alias("call_id"), none.cast("int").alias("nth"), none.cast("string").alias("link"), none.cast("array<string>").alias("errors"), said.alias("json"))
     return talk.unionByName(tools.select(*columns)).unionByName(alone.select(*columns))

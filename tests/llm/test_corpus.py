@@ -94,15 +94,30 @@ def test_chat_events_are_linked_checked_and_ordered(spark):
         spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), spark.createDataFrame(parameters, "name string, parameter string, type string, required boolean"),
     ).collect()
     first = sorted((r for r in rows if r.conv_id == 1), key=lambda r: (r.turn, r.step, r.kind, r.call_id or ""))
-    assert [(r.kind, r.call_id) for r in first] == [(0, None), (1, "c1"), (2, "c1"), (1, "c3"), (1, "c2"), (2, "c2"), (2, "lost"), (0, None)]
+    assert [(r.kind, r.call_id) for r in first] == [(0, None), (1, "c1"), (1, "c1"), (2, "c1"), (1, "c3"), (1, "c2"), (2, "c2"), (2, "lost"), (0, None)]
     errors = {r.call_id: r.errors for r in rows if r.kind == 1 and r.call_id}
     assert errors == {"c1": [], "c2": ["missing b", "type of a", "unknown z"], "c3": ["not an object"], "p": ["unknown tool"], "q": ["type of a"]}
-    assert {r.call_id: r.link for r in rows if r.call_id} == {"c1": "linked", "c2": "linked", "c3": "unanswered", "lost": "orphan", "p": "unanswered", "q": "unanswered"}
+    assert sorted((r.kind, r.nth, r.link) for r in rows if r.call_id == "c1") == [(1, 1, "linked"), (1, 2, "unanswered"), (2, 1, "linked")]
+    assert {r.call_id: r.link for r in rows if r.call_id and r.nth == 1} == {"c1": "linked", "c2": "linked", "c3": "unanswered", "lost": "orphan", "p": "unanswered", "q": "unanswered"}
     assert all(r.json == json.dumps(json.loads(r.json), sort_keys=True, separators=(",", ":")) for r in rows)
     assert next(r.json for r in rows if r.call_id == "c1" and r.kind == 1) == '{"arguments":{"a":1,"b":2},"id":"c1","name":"add","role":"assistant"}'
     assert all(r.step is None for r in rows if r.call_id in ("p", "q"))
 
 
+def test_repeated_identifiers_keep_every_call_and_result(spark):
+    # An invented log that numbers its calls anew in each turn, has a result in parts, and a conversation without a number.
+    calls = [(c, t, k, "add", f'{{"a":{t}}}', n) for c in (1, None) for t in (1, 5) for k, n in (("c1", None), ("c2", "c1"))]
+    results = [(c, t + 1, k, f"{k} of {t}") for c in (1, None) for t in (1, 5) for k in ("c1", "c2")] + [(1, 7, "c2", "more"), (None, 7, "gone", "?")]
+    rows = chat_format.format_chats(
+        spark.createDataFrame([], "conv_id long, turn long, role string, text string"), spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, needs string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), spark.createDataFrame([("add", "a", "BIGINT", True)], "name string, parameter string, type string, required boolean"),
+    ).collect()
+    for conversation, last in ((1, [(5, 1, "surplus", "more")]), (None, [(7, None, "orphan", "?")])):
+        found = sorted((r for r in rows if r.conv_id == conversation), key=lambda r: (r.turn, r.step or 0, r.kind, r.call_id, r.nth))
+        told = [(r.turn, r.step, r.link, v.get("content") or v["arguments"]["a"]) for r in found for v in [json.loads(r.json)]]
+        assert told == [(t, s, "linked", x) for t in (1, 5) for s in (0, 1) for x in (t, f"c{s + 1} of {t}")] + last
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_pipeline_runs_and_keeps_the_schema(spark, folder):
     where = os.path.join(os.environ["TEST_DATA_DIR"], folder)
