@@ -10,17 +10,23 @@ import corpus_pipeline
 from clickrank.llm import chat_format, decontamination, licenses, mixing
 
 
-def test_schedule_stays_within_one_block(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 0.5), (None, 1.5), ("none", 0.0), ("void", None)], "source string, weight double")
-    slots = sorted(mixing.schedule(weights, 400).collect(), key=lambda r: r.slot)
-    assert [r.slot for r in slots] == list(range(400))
-    shares = {r.source_key: r.share for r in slots}
-    assert sum(shares.values()) == 400 and abs(shares["=a"] - 200) <= 4 and len(shares) == 4
-    done = dict.fromkeys(shares, 0)
-    for t, r in enumerate(slots, 1):
-        assert r.turn == done[r.source_key]
-        done[r.source_key] += 1
-        assert all(abs(done[s] - t * shares[s] / 400) < 1 for s in shares)
+@pytest.mark.parametrize("weights", [[5.0, 3.0, 0.5, 1.5], [9.5] + [1.0] * 19, [1 / (i + 1) for i in range(90)]])
+def test_schedule_stays_within_one_block(spark, weights):
+    period, total = 400, sum(weights)
+    sources = spark.createDataFrame([(f"{i:02}", w, int(4 * period * w / total) + 2) for i, w in enumerate(weights)], "source_key string, weight double, blocks long")
+    slots = sorted(mixing.schedule(sources, period).collect(), key=lambda r: r.slot)
+    assert len(slots) == sum(r.blocks for r in sources.collect()) and [r.slot for r in slots[: 4 * period]] == list(range(4 * period))
+    done = [0] * len(weights)
+    for t, r in enumerate(slots[: 4 * period], 1):
+        assert r.block == done[int(r.source_key)]
+        done[int(r.source_key)] += 1
+        assert all(abs(n - t * w / total) < 1 + 1e-9 for n, w in zip(done, weights))
+
+
+def test_more_sources_than_slots_in_a_period(spark):
+    sources = spark.range(150).selectExpr("cast(id as string) source_key", "1.0D weight", "2L blocks")
+    slots = mixing.schedule(sources, 64).collect()
+    assert sorted(r.slot for r in slots) == list(range(300)) and all(r.slot // 150 == r.block for r in slots)
 
 
 def test_interleave_keeps_every_document(docs, none):
