@@ -1,10 +1,11 @@
 """Licences of files, from their own notices or from the nearest licence file above them.
 
-Lines are compared with notice templates by the cosine of their TF-IDF vectors.
-Only words of the templates matter for the product, and a line can reach the
-threshold only if it has one of a template's heavy words, so all other lines are
-left before any word is exploded.  Files without a notice inherit the licence
-found in a licence file of the nearest directory above.
+Texts are compared with notice templates in overlapping windows of as many words as
+the template has, by the cosine of their TF-IDF vectors, so neither line breaks nor
+the words around a notice matter.  A window can reach the threshold only if it has
+enough of the template's words, so all others are left before any word is exploded.
+Files without a notice inherit the licence found in a licence file of the nearest
+directory above.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Short public notices, each naming its licence.
+from clickrank.llm import license_texts
+
+#: Public notices and full licence texts, each with its licence.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -23,7 +26,14 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("proprietary", "All rights reserved."),
+    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("MIT", license_texts.MIT),
+    ("BSD-3-Clause", license_texts.BSD_3_CLAUSE),
+    ("Apache-2.0", license_texts.APACHE_2_0),
+    ("GPL-3.0", license_texts.GPL_3_0),
 ]
+#: Notices with fewer words than this must be there in full.
+SHORT = 5
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 
@@ -52,28 +62,54 @@ def _vectors(rows: DataFrame, keys: list[str], weights: DataFrame, unknown: floa
     return weighed.where("idf is not null").join(lengths, keys).select(*keys, "token", (F.col("w") / F.col("length")).alias("w"))
 
 
+def _windows(tokens: Column, length: int) -> Column:
+    """Runs of ``length`` words, each a quarter of that after the one before, and the last one."""
+    last = F.greatest(F.size(tokens) - length + 1, F.lit(1))
+    starts = F.array_union(F.sequence(F.lit(1), last, F.lit(max(1, length // 4))), F.array(last))
+    return F.transform(starts, lambda start: F.slice(tokens, start, length))
+
+
 def find_notices(files: DataFrame, templates: DataFrame, least_cosine: float = 0.6) -> DataFrame:
-    """(path, license, cosine): the best notice of each file that has one.
+    """(path, license, cosine): the notice of each file that has one; of several, the one that matches most words.
 
     ``files`` has (path, text), ``templates`` (license, text).  A null text has no
-    notice.  The template table is small by nature; its words are sent to every task.
+    notice.  A notice must also hold the share ``least_cosine`` of those words of its
+    template that no other licence uses.  The template table is small by nature; its words
+    are sent to every task.
     """
     rows = _weights(files, templates).collect()
     weights = files.sparkSession.createDataFrame([(r["token"], r["idf"]) for r in rows], "token string, idf double")
     unknown = max((r["idf"] for r in rows), default=1.0)
-    numbered = templates.select("license", "text", F.xxhash64("license", "text").alias("template")).distinct()
-    vectors = _vectors(numbered, ["template"], weights, unknown).join(numbered.select("template", "license"), "template")
-    # Without the heavy words of a template, what is left is shorter than the threshold.
-    lighter = Window.partitionBy("template").orderBy("w", "token")
-    heavy = vectors.withColumn("reach", F.sum(F.col("w") * F.col("w")).over(lighter)).where(F.col("reach") >= least_cosine**2)
-    words = F.array(*[F.lit(r["token"]) for r in heavy.select("token").distinct().collect()]).cast("array<string>")
-    lines = F.filter(F.split("text", "\n"), lambda line: F.arrays_overlap(_tokens(line), words))
-    held = files.select("path", F.explode(F.array_distinct(lines)).alias("text"))
-    texts = held.select("text", F.xxhash64("text").alias("line")).distinct()
-    known = F.broadcast(vectors.select("token", "license", "template", F.col("w").alias("v")))
-    cosines = _vectors(texts, ["line"], weights, unknown).join(known, "token").groupBy("line", "template", "license").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"))
-    best = cosines.where(F.col("cosine") >= least_cosine).groupBy("line").agg(F.max(F.struct(F.round("cosine", 6).alias("cosine"), "license")).alias("best"))
-    return held.select("path", F.xxhash64("text").alias("line")).join(best, "line").groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
+    numbered = templates.select("license", "text", F.xxhash64("license", "text").alias("template"), F.size(_tokens(F.col("text"))).alias("length")).distinct()
+    # Short notices have room for one more word, as in "all rights are reserved", but must be there in full.
+    numbered = numbered.withColumn("short", F.col("length") < SHORT).withColumn("length", F.col("length") + F.col("short").cast("int"))
+    vectors = _vectors(numbered, ["template"], weights, unknown).join(numbered.select("template", "license", "length", "short"), "template")
+    licences = Window.partitionBy("token")
+    vectors = vectors.withColumn("own", (F.min("license").over(licences) == F.max("license").over(licences)).cast("int")).withColumns({"owned": F.sum("own").over(Window.partitionBy("template")), "all": F.count("*").over(Window.partitionBy("template"))})
+    words: dict[tuple[int, int], list[tuple[float, str]]] = {}
+    for r in vectors.select("template", "length", "token", "w").collect():
+        words.setdefault((r["template"], r["length"]), []).append((r["w"] ** 2, r["token"]))
+    found, listed = [F.array().cast("array<array<string>>")], set()
+    for (_, length), known in sorted(words.items()):
+        # A window's cosine is at most the length of the template's part that it shares; light words count as shared.
+        known.sort()
+        light = [sum(w for w, _ in known[: n + 1]) for n in range(len(known))]
+        heavy = [x for x, rest in zip(known, light) if rest > least_cosine**2 / 4]
+        missing = least_cosine**2 - 1e-9 - sum(w for w, _ in known[: len(known) - len(heavy)])
+        names, squares = F.array(*[F.lit(t) for _, t in heavy]), F.create_map(*[F.lit(x) for w, t in heavy for x in (t, w)])
+        enough = lambda part: F.aggregate(F.array_intersect(part, names), F.lit(0.0), lambda a, t: a + F.element_at(squares, t)) >= missing
+        found.append(F.when(enough(F.col("present")), F.filter(_windows(F.col("tokens"), length), enough)))
+        listed |= {t for _, t in heavy}
+    windows = F.flatten(F.filter(F.array(*found), lambda part: part.isNotNull()))
+    present = F.array_intersect("tokens", F.array(*[F.lit(t) for t in sorted(listed)]).cast("array<string>"))
+    split = files.select("path", _tokens(F.col("text")).alias("tokens")).withColumn("present", present)
+    held = split.select("path", F.explode(F.array_distinct(F.transform(windows, lambda part: F.array_join(part, " ")))).alias("text"))
+    texts = held.select("text", F.xxhash64("text").alias("window"), F.size(F.split("text", " ")).alias("words")).distinct()
+    known = F.broadcast(vectors.select("token", "license", "template", "length", "own", "owned", F.when(F.col("short"), F.col("all")).otherwise(1).alias("least"), F.col("w").alias("v")))
+    cosines = _vectors(texts, ["window", "words"], weights, unknown).join(known, "token").where("words <= length").groupBy("window", "template", "license", "length", "owned", "least").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"), F.sum("own").alias("own"), F.count("*").alias("shared"))
+    good = cosines.where((F.col("cosine") >= least_cosine) & (F.col("own") >= F.col("owned") * least_cosine) & (F.col("shared") >= F.col("least")))
+    best = good.groupBy("window").agg(F.max(F.struct(F.round(F.col("cosine") * F.col("length"), 6).alias("matched"), F.round("cosine", 6).alias("cosine"), "license")).alias("best"))
+    return held.select("path", F.xxhash64("text").alias("window")).join(best, "window").groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
 
 
 def license_files(files: DataFrame, templates: DataFrame, least_cosine: float = 0.6) -> DataFrame:

@@ -86,6 +86,20 @@ def test_licences_are_found_and_inherited(spark):
     assert licenses.license_files(table.limit(0), templates).count() == 0
 
 
+def test_notices_are_found_among_other_words(spark):
+    # Made-up files around public notices.
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n"
+    files = {
+        "a.py": ("Copyright (c) 2020 Jane Doe. All rights reserved.", "proprietary"), "b.py": ("This project is released under the MIT License; see the LICENSE file for details.", "MIT"),
+        "c.py": (gpl + "import this\n" * 50, "GPL-3.0"), "d.py": ("code " * 300 + "\n// Licensed under the\n// Apache License,\n// Version 2.0 (the License)\n" + "more " * 300, "Apache-2.0"),
+        "e.py": ("Copyright (c) 2020 Jane Doe. All rights reserved.\n\n" + licenses.license_texts.BSD_3_CLAUSE, "BSD-3-Clause"), "f.py": ("MIT License\n\nCopyright (c) 2020 Jane Doe\n" + licenses.license_texts.MIT, "MIT"),
+        "g.py": (licenses.license_texts.GPL_3_0, "GPL-3.0"), "h.py": (licenses.license_texts.APACHE_2_0, "Apache-2.0"), "i.py": ("Released under the Frobnicate License.", None), "j.py": ("The rights of all were reserved for later versions of the work.", None), "k.py": ("All rights are reserved.", "proprietary"),
+    }
+    table = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    found = {r.path: r.license for r in licenses.find_notices(table, spark.createDataFrame(licenses.NOTICES, "license string, text string")).collect()}
+    assert found == {path: licence for path, (_, licence) in files.items() if licence}
+
+
 def test_chat_events_are_linked_checked_and_ordered(spark):
     # An invented conversation: c2 needs the result of c3, which was logged later.
     talk = spark.createDataFrame([(1, 0, "user", "hi"), (1, 4, "assistant", None), (2, 0, None, "")], "conv_id long, turn long, role string, text string")
