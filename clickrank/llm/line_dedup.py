@@ -18,10 +18,14 @@ SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other letters as they are."""
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+
+
 def line_key(line: Column) -> Column:
     """A line without ASCII white space at its ends and with A-Z in lower case."""
-    bare = F.btrim(line, F.lit(SPACE))
-    return F.when(F.length(bare) == F.octet_length(bare), F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
+    return ascii_lower(F.btrim(line, F.lit(SPACE)))
 
 
 def _keyed_lines(text: Column, least_chars: int) -> Column:
