@@ -12,6 +12,7 @@ Only hashes and shared ids are gathered by chunk; texts move once, to meet them.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -19,22 +20,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
-from tokenizers import Tokenizer
 
 from clickrank.llm.hashing import mix, prefix_hash, range_hash, row_blocks, utf8
 from clickrank.llm.tables import read_table, stored
 
 #: Bytes that decide on a cut, the least bytes of a chunk, and how many more it has on average.
-WINDOW, LEAST_CHUNK, MORE = 32, 256, 1024
-#: Words whose ids a task keeps at hand, and the longest of them.
-WORDS_KEPT, LONGEST_KEPT = 300_000, 64
+WINDOW, LEAST_CHUNK, MORE = 32, 512, 2048
+CHUNKS = "_row struct<r: long, s: long>, at int, end int, a long, b long"
+#: How byte-level tokenizers split text into words before merging bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# White space as tokenizers know it.  Python's own \s also holds four control characters.
+# White space as in WORDS.  Python's own \s also holds four control characters.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WORD_END = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])")
 #: Stands for each byte in the second hash of a chunk.
 _SUBSTITUTE = mix(np.arange(256, dtype=np.uint64))
@@ -48,20 +49,18 @@ def byte_letters() -> dict[str, int]:
 
 
 class Codec:
-    """A byte-level tokenizer that remembers the ids of words; built once in each Python process from the file's content."""
+    """A byte-level vocabulary for encoding and decoding; built once in each Python process from the content of its tokenizer file."""
 
     _built: dict[str, Codec] = {}
 
     def __init__(self, content: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        letters, vocabulary = byte_letters(), self.tokenizer.get_vocab()
-        self.parts = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.parts[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        file, letters = json.loads(content), byte_letters()
+        special = {t["content"]: t["id"] for t in file["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.parts = [b""] * (max([*ranks.values(), *special.values()]) + 1)
+        for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
+            self.parts[i] = token
 
     @classmethod
     def of(cls, content: str) -> Codec:
@@ -71,16 +70,7 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text``, four bytes each."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        words = _WORD.findall(text)
-        new = list(set(words) - self.known.keys())
-        self.known |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        ids = b"".join(map(self.known.__getitem__, words))
-        for w in new:
-            if len(w) > LONGEST_KEPT:
-                del self.known[w]
-        return ids
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``; ids that the vocabulary lacks are left out, and bytes that are no UTF-8 become U+FFFD."""
@@ -107,7 +97,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         at = cut
             row, start, end = (np.array(x, np.int64) for x in (row, start, end))
             names = (range_hash(x, start, end).view(np.int64) for x in (sums, others))
-            columns = [batch.column("_row").take(pa.array(first + row)), *map(pa.array, (start - edge[row], end - edge[row], *names))]
+            columns = [batch.column("_row").take(pa.array(first + row)), *(pa.array((x - edge[row]).astype(np.int32)) for x in (start, end)), *map(pa.array, names)]
             yield pa.RecordBatch.from_arrays(columns, ["_row", "at", "end", "a", "b"])
 
 
@@ -158,17 +148,17 @@ def _tokenizer(spark: SparkSession, path: str | None):
 def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``ids`` in place of ``text``: its token ids as little-endian unsigned 32-bit integers.
 
-    The ids are those that the tokenizer in ``tokenizer_file`` (byte-level, with white space
-    splitting words) gives for the whole text, without added special tokens, truncation or
-    padding.  A null or empty text has no ids.  ``key`` may be null or repeated; an
-    earlier column ``ids`` is replaced.
+    The ids are those that the byte-level tokenizer in ``tokenizer_file`` (ids in order of its
+    merges) gives for the whole text, without added special tokens, truncation or padding.  A null
+    or empty text has no ids.  ``key`` may be null or repeated; an earlier column ``ids``
+    is replaced.
     """
     content = _tokenizer(docs.sparkSession, tokenizer_file)
     kept = [c for c in docs.columns if c != text and c.lower() != "ids"]
     whole = F.coalesce(F.col(text), F.lit(""))
     # Both joins below read these columns, so Spark shuffles the texts once for both.
-    rows = docs.select(*kept, whole.alias("_text"), F.md5(F.concat_ws("\n", F.col(key).cast("string"), whole)).alias("_row"))
-    chunks = stored(rows.select("_row", "_text").mapInArrow(_chunks, "_row string, at long, end long, a long, b long"), "token-chunks")
+    rows = docs.select(*kept, whole.alias("_text"), F.struct(F.xxhash64(key, text).alias("r"), F.xxhash64(F.lit(1), key, text).alias("s")).alias("_row"))
+    chunks = stored(rows.select("_row", "_text").mapInArrow(_chunks, CHUNKS), "token-chunks")
     shared = chunks.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("_row", "at", "end")).alias("one")).where("n > 1")
     wanted = shared.groupBy("one._row").agg(F.collect_list(F.struct("a", "b", "one.at", "one.end")).alias("wanted"))
     encoded = rows.join(wanted, "_row").mapInArrow(_shared_ids(content), "a long, b long, start long, stop long, ids binary")

@@ -40,12 +40,20 @@ def test_odd_characters_around_every_join(spark):
 
 
 def test_shared_chunks_are_encoded_once(spark, docs):
-    rows = docs.select(F.lit("r").alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
-    chunks = rows.mapInArrow(token_reuse._chunks, "_row string, at long, end long, a long, b long").collect()
+    rows = docs.select(F.struct(F.lit(1).cast("long").alias("r"), F.lit(2).cast("long").alias("s")).alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
+    chunks = rows.mapInArrow(token_reuse._chunks, token_reuse.CHUNKS).collect()
     assert sum(c.end - c.at for c in chunks) == sum(len(r._text.encode()) for r in rows.collect())
     assert len({(c.a, c.b) for c in chunks}) < len(chunks)
 
 
+def test_very_long_runs(spark):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        codec = token_reuse.Codec.of(file.read())
+    for text in ["x" * 300_000, " " * 300_000 + "a", "ab" * 90_000 + "\n" * 70_000, "é9!" * 50_000]:
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_repeated_and_missing_ids_and_no_rows(spark, none):
     long = prose(9, 2000)
     rows = [(1, long), (1, long), (1, long + " end"), (None, long), (None, None)]
