@@ -115,16 +115,25 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.join(b, "seq", "left").select("seq", "items", F.coalesce(F.col("items") == F.col("prev"), F.lit(False)).alias("same"))
 
 
+def recommend_held_out(train: DataFrame, held: DataFrame, setting: dict = SETTING, interactions: DataFrame | None = None) -> DataFrame:
+    """seq, rank, item_id, score for the sessions in ``held``, whose purchases take no part in training.
+
+    The model is trained on the other sessions (or on ``interactions``, if given), and
+    held-out sessions are folded in from their views; those without a known item get no row.
+    """
+    if interactions is None:
+        interactions = ia.build_interactions(train.join(held, "seq", "left_anti"), setting["buy_weight"])
+    model, _, item_codes = _fit(interactions, setting)
+    item_f = fz.item_factors(model, item_codes).select("item_id", "features").persist()
+    counts = ia.view_counts(train.join(held, "seq", "left_semi").drop("item_bought")).select("seq", "item_id", F.col("views").alias("c"))
+    folded = fz.fold_in(item_f, counts, setting["regularization"], alpha=setting["alpha_val"], scale_reg=True, vec="features")
+    return fz.recommend(folded, item_f, K)
+
+
 def _validate(spark, train, held, items, setting, inter_cache=None):
     """Mean NDCG of one setting: train on non-held sessions, fold in held sessions, grade their lists."""
-    rest = train.join(held, "seq", "left_anti")
     held_sessions = train.join(held, "seq", "left_semi")
-    inter = ia.build_interactions(rest, setting["buy_weight"]) if inter_cache is None else inter_cache[setting["buy_weight"]]
-    model, seq_codes, item_codes = _fit(inter, setting)
-    item_f = fz.item_factors(model, item_codes).select("item_id", "features").persist()
-    counts = ia.view_counts(held_sessions.drop("item_bought")).select("seq", "item_id", F.col("views").alias("c"))
-    folded = fz.fold_in(item_f, counts, setting["regularization"], alpha=setting["alpha_val"], scale_reg=True, vec="features")
-    recs = fz.recommend(folded, item_f, K).persist()
+    recs = recommend_held_out(train, held, setting, inter_cache and inter_cache[setting["buy_weight"]]).persist()
     graded = evl.grade_recommendations(recs, held_sessions.select("seq", "item_bought"), items)
     scores = evl.ndcg(graded).persist()
     tag = "_".join(f"{k}={v}" for k, v in setting.items())
