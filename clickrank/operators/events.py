@@ -16,6 +16,7 @@ from clickrank.operators.arrays import previous
 from clickrank.functions.columns import (
     epoch_seconds,
     market_language,
+    seconds_between,
     view_item,
     wallclock_time,
     whole_number,
@@ -229,3 +230,34 @@ def combined_offset(train: DataFrame) -> int:
     """max(train.seq) + 1 (0 for no training sessions): the shift applied to test ids."""
     top = train.agg(F.max("seq")).first()[0]
     return 0 if top is None else top + 1
+
+
+#: A longer pause, in seconds, ends a visit.
+VISIT_PAUSE = 1800
+
+
+def session_visits(sessions: DataFrame, pause: int = VISIT_PAUSE) -> DataFrame:
+    """seq, visit, first_ts, last_ts, n_events, n_views, n_searches, viewed_bought: each session cut at its pauses.
+
+    Events with a readable time are sorted inside the row, and a visit starts wherever
+    more than ``pause`` seconds have passed since the event before, so no session
+    leaves its row.  Sessions without a readable time give no row.
+    """
+    timed = F.transform(
+        "user_history",
+        lambda e: F.struct(wallclock_time(e["event_timestamp"]).alias("ts"), e["event_type"].alias("kind"), F.coalesce(view_item(e) == F.col("item_bought"), F.lit(False)).alias("bought")),
+    )
+    rows = sessions.select("seq", F.sort_array(F.filter(timed, lambda e: e["ts"].isNotNull())).alias("_e")).where(F.size("_e") > 0)
+    rows = rows.select("seq", "_e", previous(F.transform("_e", lambda e: e["ts"]), F.lit(None).cast("timestamp_ntz")).alias("_before"))
+    starts = F.transform(F.arrays_zip("_e", "_before"), lambda z, i: F.when((i == 0) | (seconds_between(z["_before"], z["_e"]["ts"]) > pause), i))
+    rows = rows.select("seq", "_e", F.array_compact(starts).alias("_start"))
+    rows = rows.select("seq", "_e", "_start", F.concat(F.slice("_start", F.lit(2), F.size("_start")), F.array(F.size("_e"))).alias("_end"))
+    visits = F.transform(F.arrays_zip("_start", "_end"), lambda z: F.slice("_e", z["_start"] + 1, z["_end"] - z["_start"]))
+    cut = rows.select("seq", F.posexplode_outer(visits).alias("_at", "_v"))
+    return cut.select(
+        "seq", (F.col("_at") + 1).cast("int").alias("visit"), F.col("_v")[0]["ts"].alias("first_ts"), F.element_at("_v", -1)["ts"].alias("last_ts"),
+        F.size("_v").alias("n_events"),
+        F.size(F.filter("_v", lambda e: e["kind"] == "view")).alias("n_views"),
+        F.size(F.filter("_v", lambda e: e["kind"] == "search")).alias("n_searches"),
+        F.exists("_v", lambda e: e["bought"]).alias("viewed_bought"),
+    )

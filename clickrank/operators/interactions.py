@@ -121,3 +121,20 @@ def confidence_matrix(interactions: DataFrame, alpha_val: float = 30.0) -> DataF
         .agg(F.sum("weight").alias("weight"))
         .withColumn("confidence", F.col("weight") * F.lit(float(alpha_val)))
     )
+
+
+def model_input(train: DataFrame, test: DataFrame, offset: int, buy_weight: float) -> DataFrame:
+    """seq, is_test, event_type, item_id, query, weight: what both recommenders learn from, of both tables.
+
+    Views are counted by session and item, purchases weigh ``buy_weight``, and every
+    search keeps its text as it is.  Test sessions are numbered from ``offset``.
+    """
+
+    def rows(sessions: DataFrame, is_test: bool) -> DataFrame:
+        found = build_interactions(sessions, None if is_test else buy_weight).withColumn("query", F.lit(None).cast("string"))
+        searches = F.filter("user_history", lambda e: e["event_type"] == "search")
+        texts = sessions.select("seq", F.explode_outer(F.transform(searches, lambda e: F.struct(e["event_info"].alias("query")))).alias("_s")).where("_s is not null")
+        texts = texts.select("seq", F.lit(None).cast("bigint").alias("item_id"), F.lit("search").alias("event_type"), F.lit(None).cast("double").alias("weight"), "_s.query")
+        return found.unionByName(texts).select("seq", F.lit(is_test).alias("is_test"), "event_type", "item_id", "query", "weight")
+
+    return rows(train, False).unionByName(rows(test.withColumn("seq", F.col("seq") + F.lit(offset)), True))

@@ -15,7 +15,7 @@ from clickrank.functions.columns import epoch_seconds, view_item, wallclock_time
 from clickrank.functions.text import normalized_text
 from clickrank.operators.arrays import previous
 from clickrank.operators.events import viewed_items
-from clickrank.operators.interactions import with_view_counts
+from clickrank.operators.interactions import dense_codes, with_view_counts
 from clickrank.operators.quantiles import exact_quantiles
 
 
@@ -375,3 +375,23 @@ def price_outliers(items: DataFrame, factor: float = 100.0) -> DataFrame:
     medians = items.where("price > 0 and domain_id is not null").groupBy("domain_id").agg(F.median("price").alias("domain_median"))
     rows = items.join(medians, "domain_id").withColumn("ratio", F.col("price") / F.col("domain_median"))
     return rows.where(F.col("price") > factor * F.col("domain_median")).select("item_id", "domain_id", "price", "domain_median", "ratio")
+
+
+def target_items_by_nav_domain(sessions: DataFrame, items: DataFrame) -> DataFrame:
+    """nav_domain_id, rank, item_id, n_sessions, share: what the sessions that browse a domain buy, most bought first.
+
+    A session browses the non-null domains of its readable views that are in ``items``,
+    and counts once for each.  All pairs are ranked by their place in one distributed sort, so a
+    domain that most sessions browse is spread over tasks like any other.
+    """
+    views = sessions.select("seq", "item_bought", F.explode_outer(F.array_distinct(viewed_items(F.col("user_history")))).alias("item_id")).where("item_id is not null")
+    domains = items.where("domain_id is not null").select("item_id", "domain_id")
+    browsed = views.join(domains, "item_id").select("seq", "item_bought", "domain_id").distinct()
+    pairs = browsed.groupBy("domain_id", F.col("item_bought").alias("item_id")).agg(F.count(F.lit(1)).alias("n"))
+    order = F.struct("domain_id", (-F.col("n")).alias("n"), "item_id").alias("_key")
+    placed = dense_codes(pairs.select(order), "_key").select("_key.*", "code")
+    totals = placed.groupBy("domain_id").agg(F.min("code").alias("_first"), F.sum(-F.col("n")).alias("_all"))
+    return placed.join(totals, "domain_id").select(
+        F.col("domain_id").alias("nav_domain_id"), (F.col("code") - F.col("_first") + 1).cast("int").alias("rank"), "item_id",
+        (-F.col("n")).alias("n_sessions"), (-F.col("n") / F.col("_all")).alias("share"),
+    )

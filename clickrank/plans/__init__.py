@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def catalogue() -> dict[str, tuple[Job, str | None]]:
-    from clickrank.plans import baselines, events, factors, hybrid, profiles, streams, text
+    from clickrank.plans import baselines, events, factors, hybrid, imports, profiles, risk, streams, text
 
     jobs: dict[str, tuple[Job, str | None]] = {}
 
@@ -25,7 +25,7 @@ def catalogue() -> dict[str, tuple[Job, str | None]]:
     for name in [
         "flatten_history", "parse_event_time", "event_gaps", "flag_in_navigation", "item_language",
         "session_language", "filter_language", "true_labels", "holdout_split", "combine_train_test",
-        "prepare_train_events", "prepare_test_events",
+        "prepare_train_events", "prepare_test_events", "session_visits",
     ]:
         add(events, name)
     add(events, "sample_sessions", "sample_sessions_job")
@@ -34,7 +34,7 @@ def catalogue() -> dict[str, tuple[Job, str | None]]:
         "view_counts", "purchase_weights", "build_interactions", "recency_weights", "normalize_weights", "encode_ids",
         "confidence_matrix", "top_viewed", "pad_with_last", "pad_with_first", "fill_most_frequent", "fill_top_sellers",
         "to_wide", "slot_coverage", "grade_recommendations", "ndcg", "evaluation_summary", "most_viewed_submission",
-        "most_viewed_validation",
+        "most_viewed_validation", "comparable_ndcg", "prepare_model_input",
     ]:
         add(baselines, name)
     for name in [
@@ -43,7 +43,7 @@ def catalogue() -> dict[str, tuple[Job, str | None]]:
         "price_ratio_flags", "upsell_ratio", "in_navigation_rates", "domain_hit_rate", "domain_overlap",
         "domain_conversion", "top_bought_domains", "top_domain_inventory", "purchase_country", "item_popularity",
         "approx_item_reach", "session_activity", "session_quality_report", "query_popularity",
-        "session_gap_profile", "price_outlier_items",
+        "session_gap_profile", "price_outlier_items", "target_items_by_nav_domain",
     ]:
         add(profiles, name)
     for name in [
@@ -62,6 +62,10 @@ def catalogue() -> dict[str, tuple[Job, str | None]]:
         "hybrid_recommend", "hybrid_submission", "explain_recommendations",
     ]:
         add(hybrid, name)
+    for name in ["predict_session_risk", "holdout_predictions"]:
+        add(risk, name)
+    for name in ["import_session_files", "import_word_vectors"]:
+        add(imports, name)
     for name in ["stream_top_sellers", "stream_session_events", "stream_session_recommendations"]:
         add(streams, name)
     return jobs

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickrank.operators import baselines as bl
 from clickrank.operators import evaluation as evl
 from clickrank.operators import interactions as ia
+from clickrank.operators.events import combined_offset
 from clickrank.operators.sampling import sample_sessions
 from clickrank.plans import common
 from clickrank.plans import sqlparts as q
@@ -292,3 +293,44 @@ lists AS (
 {q.grade('lists', 'hs')}, {q.ndcg('graded')}
 SELECT count(*) AS n_scored, avg(ndcg) AS mean_ndcg, avg(CASE WHEN ndcg > 0 THEN 1.0 ELSE 0.0 END) AS share_positive FROM scores
 """
+
+
+def comparable_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training session's most-viewed items scored against the best list that the catalog allows."""
+    train = common.train(spark, data_dir)
+    return evl.comparable_ndcg(bl.top_viewed(train, K), train.select("seq", "item_bought"), common.items(spark, data_dir), K)
+
+
+COMPARABLE_NDCG_SQL = f"""
+WITH {q.ITEMS}, {q.top_viewed('train_sessions')}, {q.grade('tv', 'train_sessions')},
+size AS (SELECT domain_id, count(*) AS n FROM items WHERE domain_id IS NOT NULL GROUP BY 1),
+got AS (SELECT seq, sum(relevance / log2(rank + 1)) AS dcg FROM graded GROUP BY 1),
+s AS (
+  SELECT t.seq, coalesce(z.n, 0) AS n, coalesce(g.dcg, 0.0) AS dcg FROM train_sessions t
+  LEFT JOIN items i ON i.item_id = t.item_bought LEFT JOIN size z ON z.domain_id = i.domain_id LEFT JOIN got g ON g.seq = t.seq
+),
+b AS (
+  SELECT *, CASE WHEN n > 0 THEN 13 ELSE 12 END + coalesce(list_sum(list_transform(range(2, least(n, {K}) + 1), lambda r: 1 / log2(r + 1))), 0) AS ideal_dcg
+  FROM s
+)
+SELECT seq, n AS n_domain_items, dcg, ideal_dcg, dcg / ideal_dcg AS ndcg FROM b
+"""
+
+
+def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted views and purchases plus search texts of training and test sessions, in one table and numbering."""
+    train = common.train(spark, data_dir)
+    return ia.model_input(train, common.test(spark, data_dir), combined_offset(train), BUY_WEIGHT)
+
+
+def _model_input_sql(table: str, is_test: bool, seq: str) -> str:
+    return f"""
+SELECT {seq} AS seq, {is_test} AS is_test, 'view' AS event_type, {q.view_id()} AS item_id, NULL AS query, CAST(count(*) AS DOUBLE) AS weight
+FROM ({q.history(table, False)}) WHERE {q.view_id()} IS NOT NULL GROUP BY ALL
+UNION ALL SELECT {seq}, {is_test}, 'search', NULL, e.event_info, NULL FROM ({q.history(table, False)}) WHERE e.event_type = 'search'"""
+
+
+PREPARE_MODEL_INPUT_SQL = f"""{_model_input_sql('train_sessions', False, 'seq')}
+UNION ALL SELECT seq, false, 'buy', item_bought, NULL, {BUY_WEIGHT} FROM train_sessions
+UNION ALL {_model_input_sql('test_sessions', True, 'seq + (SELECT coalesce(max(seq) + 1, 0) FROM train_sessions)')}
+"""

@@ -238,3 +238,24 @@ LOAD_CATALOG_SQL = f"""
 WITH {q.ITEMS}
 SELECT item_id, title, domain_id, category_id, price, condition, lang FROM items
 """
+
+
+def session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training session cut into visits at pauses of over half an hour, with what happened in each."""
+    return ev.session_visits(common.train(spark, data_dir))
+
+
+SESSION_VISITS_SQL = f"""
+WITH h AS ({q.history('train_sessions', True)}),
+t AS (SELECT seq, item_bought, e, {q.wallclock('e.event_timestamp')} AS ts FROM h),
+g AS (
+  SELECT *, CASE WHEN date_diff('second', lag(ts) OVER w, ts) <= 1800 THEN 0 ELSE 1 END AS starts
+  FROM t WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY seq ORDER BY ts)
+),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY seq ORDER BY ts) AS visit FROM g)
+SELECT seq, CAST(visit AS INTEGER) AS visit, min(ts) AS first_ts, max(ts) AS last_ts, CAST(count(*) AS INTEGER) AS n_events,
+  CAST(count(*) FILTER (WHERE e.event_type = 'view') AS INTEGER) AS n_views,
+  CAST(count(*) FILTER (WHERE e.event_type = 'search') AS INTEGER) AS n_searches,
+  bool_or(coalesce({q.view_id()} = item_bought, false)) AS viewed_bought
+FROM v GROUP BY seq, visit
+"""

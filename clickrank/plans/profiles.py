@@ -451,3 +451,22 @@ WITH {q.ITEMS}, m AS (SELECT domain_id, median(price) AS domain_median FROM item
 SELECT i.item_id, i.domain_id, i.price, m.domain_median, i.price / m.domain_median AS ratio
 FROM items i JOIN m ON m.domain_id = i.domain_id WHERE i.price > 100 * m.domain_median
 """
+
+
+def target_items_by_nav_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each browsed product domain, all items that sessions browsing it bought, most bought first."""
+    return pr.target_items_by_nav_domain(*_train_items(spark, data_dir))
+
+
+TARGET_ITEMS_BY_NAV_DOMAIN_SQL = f"""
+WITH {q.ITEMS}, {_VB},
+b AS (
+  SELECT DISTINCT vb.seq, it.domain_id, t.item_bought FROM vb
+  JOIN items it ON it.item_id = vb.item_id JOIN train_sessions t ON t.seq = vb.seq
+  WHERE NOT vb.is_buy AND it.domain_id IS NOT NULL
+),
+p AS (SELECT domain_id, item_bought AS item_id, count(*) AS n FROM b GROUP BY ALL)
+SELECT domain_id AS nav_domain_id, CAST(row_number() OVER (PARTITION BY domain_id ORDER BY n DESC, item_id) AS INTEGER) AS rank,
+  item_id, n AS n_sessions, n / sum(n) OVER (PARTITION BY domain_id) AS share
+FROM p
+"""

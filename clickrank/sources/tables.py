@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank import schemas
@@ -92,24 +92,68 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Word vectors as ``lang, token, vector``.
 
-    Parquet or JSON tables are read directly.  A word2vec text file
-    (``token v1 v2 ...`` per line, optionally with a count header) needs its
-    language, given as ``path#lang``.
+    Parquet or JSON tables are read directly.  Text files in the word2vec layout (see
+    :func:`write_word_vectors`) need their language, given as ``path#lang`` or by
+    folders named ``lang=<language>`` below ``path#``.
     """
-    if "#" in path:
-        file_path, lang = path.rsplit("#", 1)
-        lines = spark.read.text(file_path)
-        parts = F.split(F.trim(F.col("value")), " +")
-        return (
-            lines.select(parts.alias("p"))
-            .where(F.size("p") > 2)
-            .select(
-                F.lit(lang).alias("lang"),
-                F.col("p")[0].alias("token"),
-                F.transform(F.slice("p", F.lit(2), F.size("p")), lambda x: x.cast("float")).alias("vector"),
-            )
-        )
-    return _read(spark, path, schemas.WORD_VECTORS)
+    if "#" not in path:
+        return _read(spark, path, schemas.WORD_VECTORS)
+    folder, lang = path.rsplit("#", 1)
+    lines = spark.read.text(folder)
+    return _parsed_vectors(lines.withColumn("lang", F.lit(lang)) if lang else lines.withColumn("lang", F.col("lang").cast("string")))
+
+
+def _parsed_vectors(lines: DataFrame) -> DataFrame:
+    """lang, token, vector of the lines (lang, value) of word2vec text files.
+
+    Each file's first line says how many values a vector has.  Lines are cut from the
+    right, so a token may hold spaces or look like a number.
+    """
+    row = F.monotonically_increasing_id().alias("_id")
+    rows = lines.select("lang", F.split(F.rtrim("value"), " ").alias("_parts"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), row)
+    heads = rows.where("_start = 0").groupBy("_file").agg(F.min(F.struct("_id", "_parts")).alias("_head"))
+    heads = heads.select("_file", F.col("_head._id").alias("_first"), F.col("_head._parts")[1].cast("int").alias("_d"))
+    body = rows.join(F.broadcast(heads), "_file").where("_id <> _first")
+    size = F.size("_parts") - F.col("_d")
+    return body.select(
+        "lang", F.array_join(F.slice("_parts", F.lit(1), size), " ").alias("token"),
+        F.transform(F.slice("_parts", size + 1, F.col("_d")), lambda x: x.cast("float")).alias("vector"),
+    )
+
+
+def write_word_vectors(vectors: DataFrame, path: str) -> None:
+    """Write ``vectors`` as word2vec text, one file for each language in a folder ``lang=<language>``.
+
+    The first line holds the number of vectors and of values in each; every other
+    line a token and its values, separated by single spaces.  Tokens with a line break
+    have no place in this format and are left out.
+    """
+    rows = vectors.where(~F.col("token").rlike("[\\n\\r]"))
+    values = F.array_join(F.transform("vector", lambda x: x.cast("string")), " ")
+    heads = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("d"))
+    lines = heads.select("lang", F.lit(0).alias("_part"), F.concat_ws(" ", "n", "d").alias("value"))
+    lines = lines.unionByName(rows.select("lang", F.lit(1).alias("_part"), F.concat_ws(" ", "token", values).alias("value")))
+    lines.repartition("lang").sortWithinPartitions("lang", "_part").select("lang", "value").write.partitionBy("lang").text(path)
+
+
+def write_session_lines(sessions: DataFrame, path: str, files: int = 8, compression: str = "gzip") -> None:
+    """Write labelled sessions as JSON Lines without ``seq``, in its order over all files by name.
+
+    A view whose ``event_info`` is a plain whole number holds it as a JSON number, as raw
+    session logs do; everything else is text.  ``path`` should end in ``.jl``, so that
+    :func:`read_sessions` knows it.
+    """
+
+    def event(e: Column) -> Column:
+        number = (e["event_type"] == "view") & e["event_info"].rlike("^(0|[1-9][0-9]{0,37})$")
+        rest = [e["event_timestamp"].alias("event_timestamp"), e["event_type"].alias("event_type")]
+        as_number = F.to_json(F.struct(F.when(number, e["event_info"]).try_cast("decimal(38,0)").alias("event_info"), *rest))
+        return F.when(e.isNull(), "null").when(number, as_number).otherwise(F.to_json(F.struct(e["event_info"].alias("event_info"), *rest)))
+
+    events = F.array_join(F.transform("user_history", event), ",")
+    line = F.concat(F.lit('{"user_history":['), events, F.lit('],"item_bought":'), F.col("item_bought").cast("string"), F.lit("}"))
+    ordered = sessions.repartitionByRange(files, "seq").sortWithinPartitions("seq")
+    ordered.select(line.alias("value")).write.option("compression", compression).text(path)
 
 
 def read_session_risk(spark: SparkSession, path: str) -> DataFrame:

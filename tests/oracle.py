@@ -40,6 +40,8 @@ def _norm(v, places: int):
         return int(v)
     if isinstance(v, np.bool_):
         return bool(v)
+    if isinstance(v, dict):  # a struct, which Spark gives as a row
+        v = tuple(v.values())
     if isinstance(v, list | tuple | np.ndarray):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, pd.Timestamp):
