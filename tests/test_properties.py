@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank.operators import topk
 from clickrank.operators.factorization import fold_in, gram_matrix
 from clickrank.operators.interactions import dense_codes
 from clickrank.operators.quantiles import exact_quantiles
@@ -92,3 +93,20 @@ def test_exact_quantiles_of_a_value_that_most_rows_share(spark):
     qs = [0.0, 0.002, 0.003, 0.5, 0.993, 0.999, 1.0]
     assert np.allclose(exact_quantiles(df, "x", qs, len(vals)), np.quantile(vals, qs))
     assert exact_quantiles(df.where("x > 100"), "x", [0.5], 0) == [None]
+
+
+def test_short_vectors_are_skipped_without_loss(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    q, items = rng.normal(size=(60, 4)), rng.normal(size=(400, 4)) * np.exp(rng.normal(size=(400, 1)) * 1.5)
+    q[5], items[7], items[30:40] = 0, 0, items[30]
+    qdf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q)], "seq long, vector array<double>")
+    idf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "item_id long, vector array<double>")
+    asked, reach = [], topk.reachable_levels
+    monkeypatch.setattr(topk, "reachable_levels", lambda *args: asked.append(reach(*args)) or asked[-1])
+    lists = {}
+    for r in sorted(blocked_topk(qdf, idf, k=5, query_block=7, item_block=30).collect(), key=lambda r: (r["seq"], r["rank"])):
+        lists.setdefault(r["seq"], []).append(r["item_id"])
+    want = brute_topk(q, list(range(60)), items, list(range(400)), 5)
+    assert lists == {seq: [i for i, _ in rows] for seq, rows in want.items()}
+    further = asked[0].count()
+    assert 0 < further < 0.5 * len(q) * len(topk.LEVELS)  # more than half of all queries and levels are skipped
