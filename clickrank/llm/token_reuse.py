@@ -18,18 +18,20 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from clickrank.llm.hashing import mix, prefix_hash, range_hash, row_blocks, utf8
 from clickrank.llm.tables import read_table, stored
 
 #: Bytes that decide on a cut, the least bytes of a chunk, and how many more it has on average.
 WINDOW, LEAST_CHUNK, MORE = 32, 512, 2048
+#: Texts whose results a task holds at once.
+ROWS_AT_ONCE = 250
 CHUNKS = "_row struct<r: long, s: long>, at int, end int, a long, b long"
 #: How byte-level tokenizers split text into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -79,7 +81,7 @@ class Codec:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """_row, at, end, a, b: where each chunk of the texts lies, and its 128-bit hash."""
+    """_row, at, end, a, b: where each chunk of the texts lies, and its 128-bit hash.  A shorter rest costs less to encode than to share."""
     for batch in batches:
         data, offsets = utf8(batch.column("_text"))
         for first, last in row_blocks(offsets):
@@ -92,7 +94,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for r in range(last - first):
                 at, stop = int(edge[r]), int(edge[r + 1])
                 for cut in [*cuts[np.searchsorted(cuts, at + WINDOW) : np.searchsorted(cuts, stop)].tolist(), stop]:
-                    if cut - at >= LEAST_CHUNK or at < cut == stop:
+                    if cut - at >= LEAST_CHUNK:
                         row.append(r), start.append(at), end.append(cut)
                         at = cut
             row, start, end = (np.array(x, np.int64) for x in (row, start, end))
@@ -101,11 +103,18 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["_row", "at", "end", "a", "b"])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that a task holds the results of few texts at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def _shared_ids(content):
     """Ids of the chunks that ``wanted`` lists for each text, from the first end of a word in a chunk to the last."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             codec, out = Codec.of(content.value), []
             for text, wanted in zip(batch.column("_text"), batch.column("wanted")):
                 data = text.as_py().encode()
@@ -114,7 +123,7 @@ def _shared_ids(content):
                     ends = [m.start() for m in _WORD_END.finditer(body)]
                     if len(ends) > 1:
                         start, inner = len(body[: ends[0]].encode()), body[ends[0] : ends[-1]]
-                        out.append((chunk["a"], chunk["b"], start, start + len(inner.encode()), codec.encode(inner)))
+                        out.append((chunk["a"], chunk["b"], start, start + len(inner.encode()), zstandard.compress(codec.encode(inner))))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["a", "b", "start", "stop", "ids"])
 
@@ -125,13 +134,13 @@ def _whole_ids(content, kept: list[str]):
     """Columns ``kept`` and the ids of whole texts: those in ``parts``, and between them the text encoded here."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             codec, out = Codec.of(content.value), []
             for text, parts in zip(batch.column("_text"), batch.column("parts")):
                 data, ids, at = text.as_py().encode(), [], 0
                 for part in sorted(parts.as_py() or [], key=lambda p: p["start"]):
                     if part["start"] >= at:
-                        ids += codec.encode(data[at : part["start"]].decode()), part["ids"]
+                        ids += codec.encode(data[at : part["start"]].decode()), zstandard.decompress(part["ids"])
                         at = part["stop"]
                 out.append(b"".join([*ids, codec.encode(data[at:].decode())]))
             yield pa.RecordBatch.from_arrays([*map(batch.column, range(len(kept))), pa.array(out, pa.binary())], [*kept, "ids"])
@@ -168,22 +177,26 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, key: str =
     return joined.mapInArrow(_whole_ids(content, kept), StructType([*(docs.schema[c] for c in kept), StructField("ids", BinaryType())]))
 
 
-def decode_ids(spark: SparkSession, ids: Column, tokenizer_file: str | None = None) -> Column:
-    """The text of a column of token ids as :func:`encode_texts` writes them, special tokens included (null: null)."""
-    content = _tokenizer(spark, tokenizer_file)
+def decode_ids(tokens: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """``tokens`` with ``text`` decoded from ``ids`` as :func:`encode_texts` writes them, special tokens included (null: null).
 
-    @F.pandas_udf("string")
-    def decoded(column: pd.Series) -> pd.Series:
-        codec = Codec.of(content.value)
-        return column.map(codec.decode, na_action="ignore")
+    An earlier column ``text`` is replaced.
+    """
+    content = _tokenizer(tokens.sparkSession, tokenizer_file)
+    kept = [c for c in tokens.columns if c.lower() != "text"]
+
+    def run(batches):
+        for batch in _slices(batches):
+            codec = Codec.of(content.value)
+            texts = [None if ids is None else codec.decode(ids) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, range(len(kept))), pa.array(texts, pa.string())], [*kept, "text"])
 
-    return decoded(ids)
+    return tokens.select(*kept).mapInArrow(run, StructType([*(tokens.schema[c] for c in kept), StructField("text", StringType())]))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many tokens it has, and digests of their ids and of the text decoded from them."""
-    tokens = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    tokens = decode_ids(encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text")))
     return tokens.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(spark, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )
