@@ -9,26 +9,30 @@ same landmark have to be compared.
   transform is extended backwards, breadth first: step l finds all places in the
   suffix order where neighbours share exactly l bytes.  After ``length`` steps the
   places not yet found are those where they share more, which are the repeats.
-* A landmark with very many different stretches would overfill a bin.  Its strings
-  are counted by their hashes instead, one row for each.
+* A landmark with very many different stretches would overfill a bin.  Its stretches
+  are halved by how many bytes a string has before the landmark.  All strings of a half
+  share more bytes than the landmark, so only halves that agree in those meet again.
+  Halving goes on until a group fits.  A single string is the end of it, as it is then
+  equal to all others of its group.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.llm.hashing import prefix_hash, range_hash, row_blocks, utf8
+from clickrank.llm.hashing import prefix_hash, range_hash, utf8
 from clickrank.llm.tables import read_table, stored
 
 K = 200
 BIN_BYTES = 2 << 20
-#: Landmarks with more different stretches than this are counted string by string.
+#: Stretches are halved where more different ones than this share a landmark.
 MOST_STRETCHES = 2000
 
 
@@ -122,53 +126,89 @@ def repeated_strings(texts: list[np.ndarray], length: int) -> list[np.ndarray]:
     return [repeated[a : a + max(n - length + 1, 0)] for a, n in zip(at.tolist(), sizes.tolist())]
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """For every landmark of a text: the first start of its strings, how many more there are, where it stands after that start, and two hashes."""
+def _landmarks(keys: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` keys, the place of the smallest; of equal ones, the first."""
     place = np.uint64((1 << 26) - 1)
-    width = length - K + 1
+    low, span = (keys & ~place) | np.arange(len(keys)).astype(np.uint64), 1
+    while 2 * span <= width:
+        low, span = np.minimum(low[:-span], low[span:]), 2 * span
+    if span < width:
+        low = np.minimum(low[: len(low) - (width - span)], low[width - span :])
+    return (low & place).astype(np.int64)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], length: int, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """For every landmark of a text: the first start of its strings, how many more there are, where it stands after that start, and two hashes.
+
+    Long texts are hashed in slices, and a stretch that crosses their border becomes two.
+    """
     for batch in batches:
         data, offsets = utf8(batch.column(1))
         ids = batch.column(0).to_numpy()
         columns: list[list[np.ndarray]] = [[] for _ in range(6)]
         for row in np.flatnonzero(np.diff(offsets) >= length):
-            text = data[offsets[row] : offsets[row + 1]]
-            sums = prefix_hash(text)
-            begin = np.arange(len(text) - K + 1)
-            keys = range_hash(sums, begin, begin + K)
-            low, span = (keys & ~place) | begin.astype(np.uint64), 1
-            while 2 * span <= width:
-                low, span = np.minimum(low[:-span], low[span:]), 2 * span
-            if span < width:
-                low = np.minimum(low[: len(low) - (width - span)], low[width - span :])
-            landmark = (low & place).astype(np.int64)
-            first = np.flatnonzero(np.r_[True, landmark[1:] != landmark[:-1]])
-            more = np.r_[first[1:], len(landmark)] - first - 1
-            whole = range_hash(sums, first, first + more + length)
-            for column, values in zip(columns, (np.full(len(first), ids[row]), first, more, landmark[first] - first, keys[landmark[first]].view(np.int64), whole.view(np.int64))):
-                column.append(values)
+            for begin in range(0, offsets[row + 1] - offsets[row] - length + 1, slice_bytes):
+                text = data[offsets[row] + begin : min(offsets[row] + begin + slice_bytes + length - 1, offsets[row + 1])]
+                sums, runs = prefix_hash(text), np.arange(len(text) - K + 1)
+                keys = range_hash(sums, runs, runs + K)
+                landmark = _landmarks(keys, length - K + 1)
+                first = np.flatnonzero(np.r_[True, landmark[1:] != landmark[:-1]])
+                more = np.r_[first[1:], len(landmark)] - first - 1
+                whole = range_hash(sums, first, first + more + length)
+                for column, values in zip(columns, (np.full(len(first), ids[row]), first + begin, more, landmark[first] - first, keys[landmark[first]].view(np.int64), whole.view(np.int64))):
+                    column.append(values)
         arrays = [pa.array(np.concatenate(c) if c else [], t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))]
         yield pa.RecordBatch.from_arrays(arrays, ["id", "start", "more", "offset", "landmark", "whole"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted stretches of each text; of crowded landmarks, the hash of every string.
-
-    ``at`` is the place of the landmark in the stretch, or of the string.
-    """
-    names = ["landmark", "whole", "n", "at", "string", "body"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    """The bytes of the wanted stretches of each text; ``at`` is the place of the landmark in them."""
+    names = ["landmark", "whole", "n", "kinds", "at", "body"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
     for batch in batches:
+        rows = []
         for text, wanted in zip(batch.column(0), batch.column(1)):
-            raw, rows, sums = text.as_py().encode("utf-8", "replace"), [], None
-            for w in wanted.as_py():
-                start, end = w["start"], w["start"] + w["more"] + length
-                if not w["crowded"]:
-                    rows.append((w["landmark"], w["whole"], w["n"], w["offset"], None, raw[start:end]))
-                    continue
-                sums = prefix_hash(np.frombuffer(raw, np.uint8)) if sums is None else sums
-                begin = np.arange(start, end - length + 1)
-                rows += [(w["landmark"], w["whole"], w["n"], i, h, None) for i, h in enumerate(range_hash(sums, begin, begin + length).view(np.int64).tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(names), types)], names)
+            raw = text.as_py().encode("utf-8", "replace")
+            rows += [(w["landmark"], w["whole"], w["n"], w["kinds"], w["offset"], raw[w["start"] : w["start"] + w["more"] + length]) for w in wanted.as_py()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(names), types)], names)
+
+
+def _halves(stretches: DataFrame, length: int) -> DataFrame:
+    """Each stretch cut in two: strings with ``low`` to ``high`` bytes before the landmark are split at the middle.
+
+    ``shared`` is the hash of the bytes that all strings of the half have in common
+    with equal strings elsewhere, ``part`` that of the whole half.
+    """
+    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+    both = F.explode(F.array(F.struct(F.col("low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high").alias("high")))).alias("half")
+    least = F.greatest(F.col("half.low"), F.col("at") - F.octet_length("body") + length)
+    most = F.least(F.col("half.high"), F.col("at"))
+    cut = stretches.select("*", both).withColumns({"least": least, "most": most}).where("least <= most")
+    cut = cut.select(
+        "landmark", "whole", "n", (F.col("shift") + F.col("at") - F.col("most")).alias("shift"), F.col("most").alias("at"), "half.low", "half.high",
+        F.substring("body", F.col("at") - F.col("most") + 1, F.col("most") - F.col("least") + length).alias("body"),
+    )
+    shared = F.substring("body", F.col("at") - F.col("low") + 1, F.col("low") - F.col("high") + length)
+    return cut.withColumns({"shared": F.xxhash64(shared), "part": F.xxhash64("body")})
+
+
+def _thin_out(crowded: DataFrame, length: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Halve stretches until few different ones share a group: (those left to compare, spans of those with an equal)."""
+    few, equal = [], []
+    group = ["landmark", "low", "shared"]
+    state = crowded.withColumns({"low": F.lit(0), "high": F.lit(length - K), "shift": F.lit(0)})
+    while not state.isEmpty():
+        halves = stored(_halves(state, length), "stretch-halves")
+        kinds = halves.groupBy(*group, "high", "at", "part").agg(F.sum("n").alias("n"), F.min(F.struct("whole", "shift", "body")).alias("one"))
+        groups = kinds.groupBy(*group).agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.sum("n").alias("uses")).where("uses > 1").drop("uses")
+        kinds = stored(kinds.join(groups, group), "stretch-half-kinds")
+        several = kinds.where("n > 1").select(*group, "at", "part")
+        span = F.struct(F.col("shift").alias("a"), (F.col("shift") + F.octet_length("body")).alias("b"))
+        equal.append(halves.where("n = 1").join(several, [*group, "at", "part"]).select("landmark", "whole", F.array(span).alias("spans")))
+        left = kinds.where("kinds > 1 and fewest = 1").select(*group, "high", "at", "n", "kinds", "one.*")
+        few.append(left.where(F.col("kinds") <= MOST_STRETCHES))
+        state = left.where(F.col("kinds") > MOST_STRETCHES)
+    return few, equal
 
 
 def _spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -197,31 +237,35 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 5, types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 400, slice_bytes: int = 4 << 20) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of ``docs`` (doc_id, text).
 
     Every byte covered by a string of ``length`` bytes that also starts anywhere
     else in the corpus is removed, all copies included.  ``kept`` holds the
     remaining bytes and ``n_spans`` counts the removed runs.  Strings never reach
     across documents.  A null text counts as empty; each row is a document.
+    Texts are hashed in slices of ``slice_bytes`` (at most 64 MiB).
     """
     if length <= K:
         raise ValueError(f"length must be more than {K} bytes")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stored(docs.mapInArrow(lambda b: _stretches(b, length), "id long, start int, more int, offset int, landmark long, whole long"), "stretches")
+    found = stored(docs.mapInArrow(lambda b: _stretches(b, length, slice_bytes), "id long, start int, more int, offset int, landmark long, whole long"), "stretches")
     kinds = found.groupBy("landmark", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "more", "offset")).alias("at"))
     landmarks = kinds.groupBy("landmark").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.sum("n").alias("uses")).where("uses > 1").drop("uses")
     kinds = stored(kinds.join(landmarks, "landmark"), "stretch-kinds")
 
     whole = kinds.where("n > 1").select("landmark", "whole", F.array(F.struct(F.lit(0).alias("a"), (F.col("at.more") + length).alias("b"))).alias("spans"))
     open_kinds = kinds.where("kinds > 1 and fewest = 1")
-    size = open_kinds.where(f"kinds <= {MOST_STRETCHES}").agg(F.sum(F.col("at.more") + length)).first()[0] or 0
-    bins = 1 + size // BIN_BYTES
-    wanted = open_kinds.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("landmark", "whole", "n", "at.start", "at.more", "at.offset", (F.col("kinds") > MOST_STRETCHES).alias("crowded"))).alias("wanted"))
+    wanted = open_kinds.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("landmark", "whole", "n", "kinds", "at.start", "at.more", "at.offset")).alias("wanted"))
     pieces = stored(
-        docs.join(wanted, docs["doc_id"] == wanted["id"]).select("text", "wanted").mapInArrow(lambda b: _cut_out(b, length), "landmark long, whole long, n long, at int, string long, body binary"),
+        docs.join(wanted, docs["doc_id"] == wanted["id"]).select("text", "wanted").mapInArrow(lambda b: _cut_out(b, length), "landmark long, whole long, n long, kinds long, at int, body binary"),
         "stretch-bytes",
     )
+    few, equal = _thin_out(pieces.where(F.col("kinds") > MOST_STRETCHES), length)
+    few.append(pieces.where(F.col("kinds") <= MOST_STRETCHES).withColumns({"shift": F.lit(0), "low": F.lit(0), "shared": F.lit(0).cast("long")}))
+    columns = ["landmark", "whole", "n", "shift", "at", "body"]
+    single = reduce(DataFrame.unionByName, [f.select(*columns, F.xxhash64("landmark", "low", "shared").alias("group")) for f in few])
+    bins = 1 + (single.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // BIN_BYTES
 
     def compare(table: pa.Table) -> pa.Table:
         # All stretches of a landmark hold its K bytes, so one symbol stands for them.
@@ -229,16 +273,12 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         texts = [np.frombuffer(b.as_buffer(), np.uint8).astype(np.int64) for b in table["body"]]
         texts = [np.concatenate([t[:at], [own], t[at + K :]]) for t, at, own in zip(texts, table["at"].to_pylist(), symbol)]
         repeated = repeated_strings(texts, length - K + 1)
-        spans = [[{"a": a, "b": b} for a, b in _spans(np.flatnonzero(r), length)] for r in repeated]
-        return pa.table({"landmark": table["landmark"], "whole": table["whole"], "spans": pa.array(spans, pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())])))})
-
-    result = "landmark long, whole long, spans array<struct<a:int,b:int>>"
-    single = pieces.where("body is not null").select("landmark", "whole", "at", "body", F.pmod(F.xxhash64("landmark"), F.lit(bins)).alias("bin"))
-    compared = single.groupBy("bin").applyInArrow(compare, result)
-    strings = pieces.where("string is not null")
-    often = strings.groupBy("string").agg(F.sum("n").alias("uses")).where("uses > 1").select("string")
-    counted = strings.where("n = 1").join(often, "string").groupBy("landmark", "whole").agg(F.transform(F.array_sort(F.collect_list("at")), lambda i: F.struct(i.alias("a"), (i + length).alias("b"))).alias("spans"))
-    partly = compared.unionByName(counted).join(kinds.where("n = 1").select("landmark", "whole"), ["landmark", "whole"], "left_semi")
+        spans = [[{"a": a, "b": b} for a, b in _spans(np.flatnonzero(r) + shift, length)] for r, shift in zip(repeated, table["shift"].to_pylist())]
+        found = pa.table({"landmark": table["landmark"], "whole": table["whole"], "spans": pa.array(spans, pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())])))})
+        return found.filter(pc.equal(table["n"], 1))  # the others are covered as a whole
+
+    compared = single.groupBy(F.pmod("group", F.lit(bins)).alias("bin")).applyInArrow(compare, "landmark long, whole long, spans array<struct<a:int,b:int>>")
+    partly = reduce(DataFrame.unionByName, [compared, *equal])
     covered = found.join(whole.unionByName(partly).where(F.size("spans") > 0), ["landmark", "whole"])
     spans = covered.select("id", F.explode("spans").alias("s"), "start").groupBy("id").agg(F.collect_list(F.struct((F.col("start") + F.col("s.a")).alias("a"), (F.col("start") + F.col("s.b")).alias("b"))).alias("spans"))
     return docs.join(spans, docs["doc_id"] == spans["id"], "left").select("doc_id", "text", "spans").mapInArrow(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

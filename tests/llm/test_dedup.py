@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm import line_dedup, near_duplicates, suffix_repeats
 from clickrank.llm.components import connected_components
+from tests.llm.conftest import prose
 
 SPACE = " \t\n\x0b\f\r"
 
@@ -77,13 +78,13 @@ def test_backward_extension_finds_repeated_strings():
         assert [f.tolist() for f in found] == expected
 
 
-@pytest.mark.parametrize("crowded", [2000, 1])
-def test_repeated_strings_are_removed_from_all_copies(docs, monkeypatch, crowded):
-    monkeypatch.setattr(suffix_repeats, "MOST_STRETCHES", crowded)
+def check_removal(docs, **options):
+    """Compare with a count of all strings of 400 bytes; returns the number of bytes removed."""
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     seen = Counter(t[i : i + 400] for t in texts.values() for i in range(len(t) - 399))
-    removed = 0
-    for row in suffix_repeats.drop_repeats(docs).collect():
+    removed, rows = 0, suffix_repeats.drop_repeats(docs, **options).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    for row in rows:
         text = texts[row.doc_id]
         gone = np.zeros(len(text), bool)
         for i in range(len(text) - 399):
@@ -94,7 +95,23 @@ def test_repeated_strings_are_removed_from_all_copies(docs, monkeypatch, crowded
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(text), gone.sum(), spans)
         assert hashlib.sha256(row.kept).digest() == hashlib.sha256(kept).digest()
         removed += gone.sum()
-    assert removed
+    return removed
+
+
+@pytest.mark.parametrize(("crowded", "slice_bytes"), [(2000, 4 << 20), (1, 4 << 20), (2000, 700), (1, 150)])
+def test_repeated_strings_are_removed_from_all_copies(docs, monkeypatch, crowded, slice_bytes):
+    monkeypatch.setattr(suffix_repeats, "MOST_STRETCHES", crowded)
+    assert check_removal(docs, slice_bytes=slice_bytes)
+
+
+def test_a_passage_common_to_thousands_of_documents_is_removed(spark):
+    # Made-up texts around one passage; some end in the middle of it, some continue alike.
+    draw, passage = random.Random(8), prose(9, 110)
+    rows = []
+    for i in range(3000):
+        cut = draw.choice([len(passage), len(passage), 430, 390])
+        rows.append((i, prose(i, 12) + passage[:cut] + prose(i % 700 + 5000, 12)))
+    assert 390 < len(passage) and check_removal(spark.createDataFrame(rows, "doc_id long, text string")) > 400 * 1500
 
 
 def test_empty_tables_give_empty_results(none):
