@@ -10,10 +10,13 @@ directory above.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.llm import license_texts
+from clickrank.llm.tables import stored
 
 #: Public notices and full licence texts, each with its licence.
 NOTICES = [
@@ -21,18 +24,49 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
     ("proprietary", "All rights reserved."),
     ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-2.0", "GNU General Public License, version 2, June 1991"),
+    ("LGPL-2.1", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1, February 1999"),
+    ("LGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3, 29 June 2007"),
+    ("AGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3, 19 November 2007"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", license_texts.MIT),
     ("BSD-3-Clause", license_texts.BSD_3_CLAUSE),
+    ("BSD-2-Clause", re.sub(r"3\. Neither.*?permission\.\n", "", license_texts.BSD_3_CLAUSE, flags=re.DOTALL)),
     ("Apache-2.0", license_texts.APACHE_2_0),
     ("GPL-3.0", license_texts.GPL_3_0),
 ]
 #: Notices with fewer words than this must be there in full.
+#: Words that tell a licence from those with a similar text: the ones that it has, and the ones that it lacks.
+#: A template is only held to those that it has, or lacks, itself.
+TELLING = {
+    "Apache-2.0": ("apache 2", ""),
+    "GPL-2.0": ("2", "lesser affero"),
+    "GPL-3.0": ("3 29", "lesser affero"),
+    "LGPL-2.1": ("lesser 2 1", ""),
+    "LGPL-3.0": ("lesser 3", ""),
+    "AGPL-3.0": ("affero 3", ""),
+    "MPL-2.0": ("mozilla 2", ""),
+    "ISC": ("provided appear", ""),
+    "BSD-2-Clause": ("", "endorse promote"),
+    "BSD-3-Clause": ("endorse promote", ""),
+    "CC-BY-3.0": ("attribution 3", "sharealike noncommercial noderivatives noderivs"),
+    "CC-BY-4.0": ("attribution 4", "sharealike noncommercial noderivatives"),
+    "CC-BY-SA-4.0": ("sharealike 4", "noncommercial"),
+    "CC-BY-NC-4.0": ("nc 4", "sa nd"),
+}
 SHORT = 5
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
@@ -74,7 +108,7 @@ def find_notices(files: DataFrame, templates: DataFrame, least_cosine: float = 0
 
     ``files`` has (path, text), ``templates`` (license, text).  A null text has no
     notice.  A notice must also hold the share ``least_cosine`` of those words of its
-    template that no other licence uses.  The template table is small by nature; its words
+    template that no other licence uses, and agree with :data:`TELLING`.  The template table is small by nature; its words
     are sent to every task.
     """
     rows = _weights(files, templates).collect()
@@ -86,6 +120,13 @@ def find_notices(files: DataFrame, templates: DataFrame, least_cosine: float = 0
     vectors = _vectors(numbered, ["template"], weights, unknown).join(numbered.select("template", "license", "length", "short"), "template")
     licences = Window.partitionBy("token")
     vectors = vectors.withColumn("own", (F.min("license").over(licences) == F.max("license").over(licences)).cast("int")).withColumns({"owned": F.sum("own").over(Window.partitionBy("template")), "all": F.count("*").over(Window.partitionBy("template"))})
+    licence_of = {r["template"]: (r["license"], set(r["tokens"])) for r in numbered.select("template", "license", _tokens(F.col("text")).alias("tokens")).collect()}
+    telling = [
+        (template, word, has)
+        for template, (licence, tokens) in licence_of.items() for has, listed in zip((1, 0), TELLING.get(licence, ("", ""))) for word in listed.split() if (word in tokens) == has
+    ]
+    telling = F.broadcast(files.sparkSession.createDataFrame(telling, "template long, token string, has int"))
+    needed = telling.where("has = 1").groupBy("template").agg(F.count("*").alias("needed"))
     words: dict[tuple[int, int], list[tuple[float, str]]] = {}
     for r in vectors.select("template", "length", "token", "w").collect():
         words.setdefault((r["template"], r["length"]), []).append((r["w"] ** 2, r["token"]))
@@ -103,11 +144,14 @@ def find_notices(files: DataFrame, templates: DataFrame, least_cosine: float = 0
     windows = F.flatten(F.filter(F.array(*found), lambda part: part.isNotNull()))
     present = F.array_intersect("tokens", F.array(*[F.lit(t) for t in sorted(listed)]).cast("array<string>"))
     split = files.select("path", _tokens(F.col("text")).alias("tokens")).withColumn("present", present)
-    held = split.select("path", F.explode(F.array_distinct(F.transform(windows, lambda part: F.array_join(part, " ")))).alias("text"))
+    held = stored(split.select("path", F.explode(F.array_distinct(F.transform(windows, lambda part: F.array_join(part, " ")))).alias("text")), "notice-windows")
     texts = held.select("text", F.xxhash64("text").alias("window"), F.size(F.split("text", " ")).alias("words")).distinct()
     known = F.broadcast(vectors.select("token", "license", "template", "length", "own", "owned", F.when(F.col("short"), F.col("all")).otherwise(1).alias("least"), F.col("w").alias("v")))
     cosines = _vectors(texts, ["window", "words"], weights, unknown).join(known, "token").where("words <= length").groupBy("window", "template", "license", "length", "owned", "least").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"), F.sum("own").alias("own"), F.count("*").alias("shared"))
     good = cosines.where((F.col("cosine") >= least_cosine) & (F.col("own") >= F.col("owned") * least_cosine) & (F.col("shared") >= F.col("least")))
+    told = texts.select("window", F.explode(F.array_distinct(F.split("text", " "))).alias("token")).join(telling, "token").groupBy("window", "template").agg(F.sum("has").alias("has"), F.sum(1 - F.col("has")).alias("bars"))
+    good = good.join(F.broadcast(needed), "template", "left").join(told, ["window", "template"], "left")
+    good = good.where("coalesce(has, 0) = coalesce(needed, 0) and coalesce(bars, 0) = 0")
     best = good.groupBy("window").agg(F.max(F.struct(F.round(F.col("cosine") * F.col("length"), 6).alias("matched"), F.round("cosine", 6).alias("cosine"), "license")).alias("best"))
     return held.select("path", F.xxhash64("text").alias("window")).join(best, "window").groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
 

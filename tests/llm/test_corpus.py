@@ -100,6 +100,22 @@ def test_notices_are_found_among_other_words(spark):
     assert found == {path: licence for path, (_, licence) in files.items() if licence}
 
 
+def test_similar_licences_are_told_apart(spark):
+    # Made-up files with the usual headers of public licences, at different distances from the start.
+    gnu = "This program is free software{0} you can redistribute it and/or modify\n * it under the terms of the GNU {1}General Public License as published by\n * the Free Software Foundation{2} either version {3} of the License, or\n * (at your option) any later version.\n"
+    headers = {
+        "GPL-2.0": gnu.format(";", "", ";", "2"), "GPL-3.0": gnu.format(":", "", ",", "3"), "LGPL-2.1": gnu.format(";", "Lesser ", ";", "2.1"), "LGPL-3.0": gnu.format(":", "Lesser ", ",", "3"),
+        "AGPL-3.0": gnu.format(":", "Affero ", ",", "3"), "BSD-2-Clause": dict(licenses.NOTICES)["BSD-2-Clause"], "BSD-3-Clause": licenses.license_texts.BSD_3_CLAUSE,
+        "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    }
+    files = [(f"{licence}/{n}", "word " * n + text + " int main() { return 0; }" * (n % 4)) for licence, text in headers.items() for n in range(11)]
+    found = licenses.find_notices(spark.createDataFrame(files, "path string, text string"), spark.createDataFrame(licenses.NOTICES, "license string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {path: path.split("/")[0] for path, _ in files}
+
+
 def test_chat_events_are_linked_checked_and_ordered(spark):
     # An invented conversation: c2 needs the result of c3, which was logged later.
     talk = spark.createDataFrame([(1, 0, "user", "hi"), (1, 4, "assistant", None), (2, 0, None, "")], "conv_id long, turn long, role string, text string")
