@@ -89,9 +89,10 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, para
     ``link`` tells calls without a result (``unanswered``), results without a call
     (``orphan``) and results beyond the number of calls (``surplus``, they follow the last
     call) from ``linked`` ones.  Calls and results without an identifier can't be linked and
-    are orphans.  A null conversation is one like any other.
+    are orphans.  A null conversation is one like any other.  Arguments that are not valid
+    JSON stay in the output as a string.
     """
-    called = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("assistant").alias("role")))
+    called = F.to_json(F.struct(F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")).alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("assistant").alias("role")))
     answered = F.to_json(F.struct("content", F.col("call_id").alias("id"), F.lit("tool").alias("role")))
     said = F.to_json(F.struct(F.col("text").alias("content"), "role"))
     none = F.lit(None)

@@ -53,10 +53,11 @@ def myers(pattern: list[str], text: list[str], most: int) -> tuple[int, int] | N
 class PieceIndex:
     """An automaton over the pieces of a block of items."""
 
-    def __init__(self, items: list[tuple[int, str]], error: float) -> None:
+    def __init__(self, items: list[tuple[int | None, str]], error: float) -> None:
+        self.ids = [item_id for item_id, _ in items]
         self.items: dict[int, tuple[list[str], int]] = {}
         found: dict[str, list[tuple[int, int]]] = {}
-        for item, text in items:
+        for item, (_, text) in enumerate(items):
             words = normal(text).split()
             if not words:
                 continue
@@ -71,7 +72,7 @@ class PieceIndex:
         if found:
             self.automaton.make_automaton()
 
-    def matches(self, text: str) -> Iterator[tuple[int, int, int, int, int]]:
+    def matches(self, text: str) -> Iterator[tuple[int | None, int, int, int, int]]:
         """(item, distance, item words, first and last word of the search window) of the best match of each item."""
         if not self.items:
             return
@@ -97,7 +98,7 @@ class PieceIndex:
             near = [(m[0], a, a + m[1]) for a, b in spans if (m := myers(words, split[a:b], budget))]
             if near:
                 distance, first, end = min(near)
-                yield item, distance, len(words), first, end - 1
+                yield self.ids[item], distance, len(words), first, end - 1
 
 
 def _search(items: Broadcast, error: float, least_words: int):
@@ -123,17 +124,18 @@ def with_items(docs: DataFrame, items: DataFrame, text: str = "text", error: flo
     ``least_words`` words say too little to convict a document and must match
     without any edit.  Case and punctuation do not count; null and wordless texts
     match nothing.  ``first_word`` and ``last_word`` bound the match in the text's words.
-    A column ``found_items`` of ``docs`` is replaced.
+    A column ``found_items`` of ``docs`` is replaced.  Texts that share an ``item_id``, or have none, are
+    looked for one by one; equal rows count once.
 
     Items are taken in blocks of about ``block_bytes``, each with an automaton of
     its own, so what is sent to the executors at once stays bounded.
     """
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
     found = []
     for block in range(blocks):
-        rows = [(r["item_id"], r["text"]) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()]
+        rows = [(r["item_id"], r["text"]) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
         found.append(_search(docs.sparkSession.sparkContext.broadcast(rows), error, least_words)(F.col(text)))
     return docs.withColumn("found_items", F.concat(*found) if len(found) > 1 else found[0])
 
@@ -141,7 +143,7 @@ def with_items(docs: DataFrame, items: DataFrame, text: str = "text", error: flo
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every benchmark item found in a document."""
     docs = with_items(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
-    return docs.select("doc_id", F.explode("found_items").alias("m")).select("doc_id", "m.*")
+    return docs.select("doc_id", F.explode_outer("found_items").alias("m")).where("m is not null").select("doc_id", "m.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

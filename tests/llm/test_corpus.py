@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickrank.llm import chat_format, decontamination, licenses, mixing
@@ -70,6 +71,15 @@ def test_items_are_found_with_edits(spark):
         assert {m.item_id: m.distance for m in row.found_items} == expected
 
 
+def test_items_with_one_id_or_none_are_all_found(spark):
+    items = [(1, "alpha beta gamma"), (1, "delta epsilon zeta"), (None, "eta theta iota"), (None, "kappa lambda mu"), (2, "nu xi"), (2, "nu xi")]
+    docs = [(i, f"some {t}, more") for i, (_, t) in enumerate(items)] + [(9, "nothing")]
+    table = spark.createDataFrame(docs, "doc_id long, text string").withColumn("found_items", F.lit("old"))
+    found = {r.doc_id: [m.item_id for m in r.found_items] for r in decontamination.with_items(table, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {**{i: [item] for i, (item, _) in enumerate(items)}, 9: []}
+    assert decontamination.with_items(table, spark.createDataFrame([], "item_id long, text string")).where("size(found_items) = 0").count() == len(docs)
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT license"), ("a/b/c/x.py", "code\nwithout a notice"), ("a/b/COPYING", "This work is licensed under the GNU General Public License, version 3."),
@@ -137,6 +147,7 @@ def test_chat_events_are_linked_checked_and_ordered(spark):
     assert {r.call_id: r.link for r in rows if r.call_id and r.nth == 1} == {"c1": "linked", "c2": "linked", "c3": "unanswered", "lost": "orphan", "p": "unanswered", "q": "unanswered"}
     assert all(r.json == json.dumps(json.loads(r.json), sort_keys=True, separators=(",", ":")) for r in rows)
     assert next(r.json for r in rows if r.call_id == "c1" and r.kind == 1) == '{"arguments":{"a":1,"b":2},"id":"c1","name":"add","role":"assistant"}'
+    assert next(json.loads(r.json)["arguments"] for r in rows if r.call_id == "c3") == "[1"
     assert all(r.step is None for r in rows if r.call_id in ("p", "q"))
 
 
