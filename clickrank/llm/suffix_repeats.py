@@ -33,7 +33,7 @@ from clickrank.llm.tables import read_table, stored
 K = 200
 BIN_BYTES = 2 << 20
 #: Stretches are halved where more different ones than this share a landmark.
-MOST_STRETCHES = 2000
+MOST_STRETCHES = 200
 
 
 def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -262,22 +262,24 @@ def drop_repeats(docs: DataFrame, length: int = 400, slice_bytes: int = 4 << 20)
         "stretch-bytes",
     )
     few, equal = _thin_out(pieces.where(F.col("kinds") > MOST_STRETCHES), length)
-    few.append(pieces.where(F.col("kinds") <= MOST_STRETCHES).withColumns({"shift": F.lit(0), "low": F.lit(0), "shared": F.lit(0).cast("long")}))
-    columns = ["landmark", "whole", "n", "shift", "at", "body"]
-    single = reduce(DataFrame.unionByName, [f.select(*columns, F.xxhash64("landmark", "low", "shared").alias("group")) for f in few])
-    bins = 1 + (single.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // BIN_BYTES
+    few.append(pieces.where(F.col("kinds") <= MOST_STRETCHES).withColumns({"shift": F.lit(0), "low": F.lit(0), "high": F.lit(length - K), "shared": F.lit(0).cast("long")}))
+    # The bytes that a group shares need no comparing, so only those before and after them are kept.
+    width, begin = F.col("high") - F.col("low"), F.col("at") - F.col("low")
+    before, after = F.substring("body", F.lit(1), begin), F.substring("body", begin + length - width + 1, F.octet_length("body"))
+    columns = ["landmark", "whole", "n", "shift", width.alias("width"), before.alias("before"), after.alias("after"), F.xxhash64("landmark", "low", "shared").alias("group")]
+    single = reduce(DataFrame.unionByName, [f.select(*columns) for f in few])
+    bins = 1 + (single.agg(F.sum(F.octet_length("before") + F.octet_length("after"))).first()[0] or 0) // BIN_BYTES
 
     def compare(table: pa.Table) -> pa.Table:
-        # All stretches of a landmark hold its K bytes, so one symbol stands for them.
-        symbol = 256 + np.unique(table["landmark"].to_numpy(), return_inverse=True)[1]
-        texts = [np.frombuffer(b.as_buffer(), np.uint8).astype(np.int64) for b in table["body"]]
-        texts = [np.concatenate([t[:at], [own], t[at + K :]]) for t, at, own in zip(texts, table["at"].to_pylist(), symbol)]
-        repeated = repeated_strings(texts, length - K + 1)
+        # One symbol stands for the bytes that all stretches of a group share.
+        symbol = 256 + np.unique(table["group"].to_numpy(), return_inverse=True)[1]
+        sides = [[np.frombuffer(b.as_buffer(), np.uint8).astype(np.int64) for b in table[side]] for side in ("before", "after")]
+        repeated = repeated_strings([np.concatenate([b, [own], a]) for b, own, a in zip(sides[0], symbol, sides[1])], table["width"][0].as_py() + 1)
         spans = [[{"a": a, "b": b} for a, b in _spans(np.flatnonzero(r) + shift, length)] for r, shift in zip(repeated, table["shift"].to_pylist())]
         found = pa.table({"landmark": table["landmark"], "whole": table["whole"], "spans": pa.array(spans, pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())])))})
         return found.filter(pc.equal(table["n"], 1))  # the others are covered as a whole
 
-    compared = single.groupBy(F.pmod("group", F.lit(bins)).alias("bin")).applyInArrow(compare, "landmark long, whole long, spans array<struct<a:int,b:int>>")
+    compared = single.groupBy("width", F.pmod("group", F.lit(bins)).alias("bin")).applyInArrow(compare, "landmark long, whole long, spans array<struct<a:int,b:int>>")
     partly = reduce(DataFrame.unionByName, [compared, *equal])
     covered = found.join(whole.unionByName(partly).where(F.size("spans") > 0), ["landmark", "whole"])
     spans = covered.select("id", F.explode("spans").alias("s"), "start").groupBy("id").agg(F.collect_list(F.struct((F.col("start") + F.col("s.a")).alias("a"), (F.col("start") + F.col("s.b")).alias("b"))).alias("spans"))

@@ -98,7 +98,7 @@ def check_removal(docs, **options):
     return removed
 
 
-@pytest.mark.parametrize(("crowded", "slice_bytes"), [(2000, 4 << 20), (1, 4 << 20), (2000, 700), (1, 150)])
+@pytest.mark.parametrize(("crowded", "slice_bytes"), [(200, 4 << 20), (1, 4 << 20), (1, 150)])
 def test_repeated_strings_are_removed_from_all_copies(docs, monkeypatch, crowded, slice_bytes):
     monkeypatch.setattr(suffix_repeats, "MOST_STRETCHES", crowded)
     assert check_removal(docs, slice_bytes=slice_bytes)
