@@ -395,3 +395,23 @@ def target_items_by_nav_domain(sessions: DataFrame, items: DataFrame) -> DataFra
         F.col("domain_id").alias("nav_domain_id"), (F.col("code") - F.col("_first") + 1).cast("int").alias("rank"), "item_id",
         (-F.col("n")).alias("n_sessions"), (-F.col("n") / F.col("_all")).alias("share"),
     )
+
+
+def related_items(histories: DataFrame, k: int = 10) -> DataFrame:
+    """item_id, rank, related_id, n_both, score: the ``k`` items that most share the sessions of each viewed item.
+
+    ``histories`` has a ``user_history`` for each session; repeated views count once, and
+    null or empty histories hold none.  ``score`` is the number of sessions that view both
+    items divided by those that view at least one; ties go to the smaller id.  Each pair is
+    made once, inside its session's row, and counted before anything is shuffled.
+    """
+    seen = histories.select(F.array_distinct(viewed_items(F.col("user_history"))).alias("_seen"))
+    uses = seen.select(F.explode("_seen").alias("item_id")).groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = seen.where(F.size("_seen") > 1).select("_seen", F.explode("_seen").alias("a"))
+    pairs = pairs.select("a", F.explode(F.filter("_seen", lambda x: x > F.col("a"))).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_both"))
+    counted = pairs.join(uses.select(F.col("item_id").alias("a"), F.col("_n").alias("n_a")), "a").join(uses.select(F.col("item_id").alias("b"), F.col("_n").alias("n_b")), "b")
+    both = F.explode(F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("related_id")), F.struct(F.col("b").alias("item_id"), F.col("a").alias("related_id"))))
+    scored = counted.select(both.alias("x"), "n_both", (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("score"))
+    best = Window.partitionBy("item_id").orderBy(F.desc("score"), "related_id")
+    ranked = scored.select("x.*", "n_both", "score").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("item_id", "rank", "related_id", "n_both", "score")

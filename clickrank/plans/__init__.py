@@ -43,7 +43,7 @@ def catalogue() -> dict[str, tuple[Job, str | None]]:
         "price_ratio_flags", "upsell_ratio", "in_navigation_rates", "domain_hit_rate", "domain_overlap",
         "domain_conversion", "top_bought_domains", "top_domain_inventory", "purchase_country", "item_popularity",
         "approx_item_reach", "session_activity", "session_quality_report", "query_popularity",
-        "session_gap_profile", "price_outlier_items", "target_items_by_nav_domain",
+        "session_gap_profile", "price_outlier_items", "target_items_by_nav_domain", "related_items",
     ]:
         add(profiles, name)
     for name in [

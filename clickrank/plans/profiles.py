@@ -470,3 +470,22 @@ SELECT domain_id AS nav_domain_id, CAST(row_number() OVER (PARTITION BY domain_i
   item_id, n AS n_sessions, n / sum(n) OVER (PARTITION BY domain_id) AS share
 FROM p
 """
+
+
+def related_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each viewed item, the ten items that most share its sessions, as a 'shoppers also viewed' list."""
+    return pr.related_items(common.train(spark, data_dir).select("user_history").unionByName(common.test(spark, data_dir).select("user_history")))
+
+
+RELATED_ITEMS_SQL = f"""
+WITH a_ev AS ({q.history('train_sessions', True)}), b_ev AS ({q.history('test_sessions', False)}),
+v AS (
+  SELECT DISTINCT 'train' AS part, seq, {q.view_id()} AS item FROM a_ev WHERE {q.view_id()} IS NOT NULL
+  UNION ALL SELECT DISTINCT 'test', seq, {q.view_id()} FROM b_ev WHERE {q.view_id()} IS NOT NULL
+),
+n AS (SELECT item, count(*) AS n FROM v GROUP BY 1),
+p AS (SELECT x.item AS a, y.item AS b, count(*) AS n_both FROM v x JOIN v y ON x.part = y.part AND x.seq = y.seq AND x.item <> y.item GROUP BY ALL),
+s AS (SELECT a, b, n_both, n_both / (na.n + nb.n - n_both) AS score FROM p JOIN n na ON na.item = a JOIN n nb ON nb.item = b)
+SELECT a AS item_id, CAST(row_number() OVER (PARTITION BY a ORDER BY score DESC, b) AS INTEGER) AS rank, b AS related_id, n_both, score
+FROM s QUALIFY rank <= 10
+"""
