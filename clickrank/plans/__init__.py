@@ -53,7 +53,7 @@ def catalogue() -> dict[str, tuple[Job, str | None]]:
         if hasattr(text, name):
             add(text, name)
     for name in [
-        "fit_als", "recommend_als", "fold_in", "factor_topk", "top_score_profile", "export_item_factors",
+        "fit_als", "refresh_factors", "recommend_als", "fold_in", "factor_topk", "top_score_profile", "export_item_factors",
         "model_roundtrip", "als_holdout_validation", "als_grid_search", "als_submission",
     ]:
         add(factors, name)

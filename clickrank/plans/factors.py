@@ -21,6 +21,7 @@ from clickrank.plans.baselines import write_submission
 
 K = 10
 SETTING = {"buy_weight": 200.0, "regularization": 0.01, "iterations": 15, "factors": 64, "alpha_val": 100.0}
+REFRESH = {"buy_weight": 100.0, "regularization": 0.1, "iterations": 20, "factors": 32, "alpha_val": 100.0}
 GRID = {
     "buy_weight": [100.0, 200.0],
     "regularization": [0.01, 0.1],
@@ -55,6 +56,18 @@ def fit_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.unionByName(items)
 
 
+def refresh_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session and item factors refreshed from title vectors, with a penalty that is the same for every session and item."""
+    train, test = common.train(spark, data_dir), common.test(spark, data_dir)
+    rows = ia.model_input(train, test, combined_offset(train), REFRESH["buy_weight"]).where("item_id is not null")
+    sessions, items = fz.refresh_factors(
+        ia.confidence_matrix(rows, REFRESH["alpha_val"]), _title_factors(spark, data_dir), REFRESH["factors"], REFRESH["regularization"], REFRESH["iterations"]
+    )
+    return sessions.select(F.lit("seq").alias("kind"), F.col("seq").alias("id"), "features").unionByName(
+        items.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "features")
+    )
+
+
 def recommend_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten items per training session from the fitted factors, viewed items included."""
     model, seq_codes, item_codes = _trained(spark, data_dir)

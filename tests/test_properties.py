@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.operators import topk
-from clickrank.operators.factorization import fold_in, gram_matrix
+from clickrank.operators.factorization import fold_in, gram_matrix, refresh_factors
 from clickrank.operators.interactions import dense_codes
 from clickrank.operators.quantiles import exact_quantiles
 from clickrank.operators.sampling import holdout_flags, sample_sessions
@@ -110,3 +110,35 @@ def test_short_vectors_are_skipped_without_loss(spark, monkeypatch):
     assert lists == {seq: [i for i, _ in rows] for seq, rows in want.items()}
     further = asked[0].count()
     assert 0 < further < 0.5 * len(q) * len(topk.LEVELS)  # more than half of all queries and levels are skipped
+
+
+@pytest.mark.parametrize("sessions_in_task", [50_000, 4])
+def test_refreshed_factors_equal_a_dense_solver(spark, sessions_in_task):
+    rng = np.random.default_rng(5)
+    d, penalty = 3, 0.1
+    c = np.where(rng.random((12, 7)) < 0.4, rng.integers(2, 300, (12, 7)).astype(float), 0.0)
+    c[:, 0] = 150.0  # an item that every session holds
+    c[0, 1:], c[1, 6] = 0.0, 9.0
+    p, full = (c > 0).astype(float), np.where(c > 0, c, 1.0)
+    y = rng.normal(size=(7, d))
+    y[6] = 0.0  # has no vector to start from
+    cells = spark.createDataFrame([(s, 100 + i, float(c[s, i])) for s in range(12) for i in range(7) if c[s, i]], "seq long, item_id long, confidence double")
+    vectors = spark.createDataFrame([(100 + i, y[i].tolist()) for i in range(6)] + [(999, [9.0] * d)], "item_id long, vector array<float>")
+    y = y.astype(np.float32).astype(float)
+    solve = lambda fixed, c, p: np.linalg.solve((fixed.T * c) @ fixed + penalty * np.eye(d), fixed.T @ (c * p))
+    losses = []
+    for _ in range(3):
+        x = np.array([solve(y, full[s], p[s]) for s in range(12)])
+        losses.append((full * (p - x @ y.T) ** 2).sum() + penalty * ((x**2).sum() + (y**2).sum()))
+        y = np.array([solve(x, full[:, i], p[:, i]) for i in range(7)])
+        losses.append((full * (p - x @ y.T) ** 2).sum() + penalty * ((x**2).sum() + (y**2).sum()))
+    assert losses == sorted(losses, reverse=True)
+    sessions, items = refresh_factors(cells, vectors, d, penalty, 3, sessions_in_task)
+    assert np.allclose([r["features"] for r in sessions.orderBy("seq").collect()], x)
+    assert np.allclose([r["features"] for r in items.orderBy("item_id").collect()], y)
+
+
+def test_refreshed_factors_of_no_cells(spark):
+    none = spark.createDataFrame([], "seq long, item_id long, confidence double")
+    sessions, items = refresh_factors(none, spark.createDataFrame([], "item_id long, vector array<float>"), 3, iterations=1)
+    assert sessions.count() == items.count() == 0
