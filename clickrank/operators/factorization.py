@@ -215,12 +215,16 @@ def refresh_factors(
     cells = stored(cells.join(held, "item_id"), "factor-cells")
     start = F.coalesce(F.transform("vector", lambda x: x.cast("double")), zeros(factors)).alias("features")
     items = stored(cells.select("item_id").distinct().join(item_vectors, "item_id", "left").select("item_id", start), "item-factors")
+    popular = cells.where("pieces > 1")
+    any_popular = not popular.isEmpty()
     usual = cells.where("pieces = 1").select(F.col("seq").alias("item_id"), F.col("item_id").alias("seq"), "c")
     for _ in range(iterations):
         sessions = stored(fold_in(items, cells, regularization, vec="features"), "session-factors")
         gram = gram_matrix(sessions, "features")
         solved = fold_in(sessions.withColumnRenamed("seq", "item_id"), usual, regularization, vec="features", gram=gram).withColumnRenamed("seq", "item_id")
-        items = stored(solved.unionByName(_fold_in_popular(sessions, cells.where("pieces > 1"), regularization, gram)), "item-factors")
+        if any_popular:
+            solved = solved.unionByName(_fold_in_popular(sessions, popular, regularization, gram))
+        items = stored(solved, "item-factors")
     return sessions, items
 
 
