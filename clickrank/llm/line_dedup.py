@@ -70,6 +70,10 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_unshared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without the lines they share with newer ones; their character count follows the text."""
-    kept = drop_shared_lines(docs).select(*[c for c in docs.columns])
+    """The documents without the lines they share with newer ones; their character count follows the text.
+
+    Documents that lose lines and have no word left are dropped.
+    """
+    worded = F.length(F.btrim("text", F.lit(SPACE))) > 0
+    kept = drop_shared_lines(docs).where((F.col("n_dropped") == 0) | worded).select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept

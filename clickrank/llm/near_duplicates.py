@@ -26,18 +26,30 @@ from clickrank.llm.components import connected_components
 from clickrank.llm.hashing import mix, shingle_sets
 from clickrank.llm.tables import read_table, stored
 
-BANDS, ROWS = 24, 6
-REGISTERS = BANDS * ROWS
+#: Registers of a band, and the share of pairs exactly at the threshold that may miss every band.
+ROWS, MISSED = 6, 1 / 80_000
+#: The lowest threshold in percent; lower ones need more registers than a document should carry.
+LEAST_PERCENT = 50
 #: Spacing of the register scale, and the rate of the exponential hashes.
 SCALE, RATE = 1.001, 20.0
-_SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def registers(elements: np.ndarray) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """How many bands keep the share of missed pairs at the threshold below :data:`MISSED`."""
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100, not {percent}")
+    return max(24, int(np.ceil(np.log(MISSED) / np.log1p(-min((percent / 100) ** ROWS, 0.999)))))
+
+
+_SEEDS = mix(np.arange(1, ROWS * bands_for(LEAST_PERCENT) + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def registers(elements: np.ndarray, bands: int = 24) -> np.ndarray:
     """The sketch of a non-empty set of 64-bit element hashes; the sketch of a union is the maximum of the sketches."""
-    low = np.full(REGISTERS, ~np.uint64(0))
+    seeds = _SEEDS[: bands * ROWS]
+    low = np.full(len(seeds), ~np.uint64(0))
     for i in range(0, len(elements), 512):
-        np.minimum(low, (elements[i : i + 512, None] * _SEEDS).min(0), out=low)
+        np.minimum(low, (elements[i : i + 512, None] * seeds).min(0), out=low)
     exponential = -np.log1p(-(low.astype(float) + 0.5) / 2.0**64) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(SCALE)), 0, 65535).astype(np.uint16)
 
@@ -49,7 +61,7 @@ def may_reach(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray,
     so its slope at ``similarity`` tells the side.
     """
     more, less = (one > others).sum(1), (one < others).sum(1)
-    equal = REGISTERS - more - less
+    equal = len(one) - more - less
     u = size / (size + sizes)
     v = 1 - u
 
@@ -74,7 +86,7 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     at = np.r_[0, np.cumsum(sizes)]
     present = np.zeros(elements.max() + 1, bool)
     # Five standard errors of the estimate below the threshold.
-    similarity = max(percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS), 0.01)
+    similarity = max(percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / sketches.shape[1]), 0.01)
     free, links = np.arange(len(sets)), []
     while len(free):
         waiting, free = [int(free[0])], free[1:]
@@ -94,7 +106,7 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], width: int, n_bands: int) -> Iterator[pa.RecordBatch]:
     import hashlib
 
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -103,7 +115,7 @@ def _sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         for elements in shingle_sets(batch.column(1), width):
             n.append(len(elements))
             key.append(hashlib.blake2b(elements.tobytes(), digest_size=16).digest() if len(elements) else None)
-            bands.append(mix((registers(elements).reshape(BANDS, ROWS).astype(np.uint64) * factors).sum(1)).view(np.int64) if len(elements) else None)
+            bands.append(mix((registers(elements, n_bands).reshape(n_bands, ROWS).astype(np.uint64) * factors).sum(1)).view(np.int64) if len(elements) else None)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(key, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
 
 
@@ -115,10 +127,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, bl
     links.  Texts with fewer than ``width`` words have one shingle, their whole
     word sequence.  Null texts and texts without words have none and stay alone.
     A pair exactly at the threshold shares no band, and so is missed, with a
-    probability of about 1 in 90,000.
+    probability of at most 1 in 80,000; lower thresholds take more bands for that.
     """
+    n_bands = bands_for(percent)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = stored(docs.mapInArrow(lambda b: _sketched(b, width), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "sketches")
+    sketched = stored(docs.mapInArrow(lambda b: _sketched(b, width, n_bands), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "sketches")
     nodes = sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     firsts = sketched.join(nodes, "set_key").where("doc_id = node").select("node", "n_shingles", F.posexplode("bands").alias("band", "value"))
     heads = firsts.groupBy("band", "value").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")

@@ -32,21 +32,28 @@ def test_shared_lines_go_everywhere_but_in_the_newest_document(docs):
         assert (row.n_lines, row.n_dropped, row.text) == (len(lines), len(lines) - len(stays), "\n".join(stays))
 
 
+def test_documents_that_lose_all_their_words_are_dropped(spark):
+    line = "a line that several documents share"
+    texts = [line, f"{line}\n \t", f"{line}\nown", "", None, line]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.keep_unshared_lines(spark, docs, "").collect()} == {2: "own", 3: "", 4: "", 5: line}
+
+
 def shingles(text: str | None) -> frozenset:
     words = (text or "").encode().lower().split()
     return frozenset(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize("block", [500_000, 700])
-def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, block):
+@pytest.mark.parametrize("block, percent", [(500_000, 85), (700, 85), (500_000, 70)])
+def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, block, percent):
     sets = {r.doc_id: shingles(r.text) for r in docs.collect()}
     label = {d: d for d in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
-    found = near_duplicates.group_near_duplicates(docs, block_shingles=block).collect()
+    found = near_duplicates.group_near_duplicates(docs, percent, block_shingles=block).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(d, len(s), label[d]) for d, s in sets.items()}
     assert len(found) == len(sets) and len(set(label.values())) < len(sets)
 
@@ -61,6 +68,14 @@ def test_registers_merge_and_estimate():
     assert not near_duplicates.may_reach(near_duplicates.registers(a), 4000, near, size, 0.97)[0]
 
 
+def test_bands_follow_the_threshold():
+    missed = {p: (1 - (p / 100) ** near_duplicates.ROWS) ** near_duplicates.bands_for(p) for p in range(50, 100)}
+    assert max(missed.values()) <= near_duplicates.MISSED
+    assert near_duplicates.bands_for(80) > near_duplicates.bands_for(85) == near_duplicates.bands_for(100) == 24
+    with pytest.raises(ValueError):
+        near_duplicates.bands_for(20)
+
+
 def test_connected_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, x) for x in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
