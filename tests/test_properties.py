@@ -45,6 +45,32 @@ def test_blocked_topk_equals_brute_force(spark, grouped):
         assert np.allclose([s for _, s in lists[qid]], [s for _, s in rows])
 
 
+def test_blocks_meet_without_being_copied(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    plans, pair = [], topk._pair_topk
+    monkeypatch.setattr(topk, "_pair_topk", lambda *args, **sizes: plans.append(pair(*args, **sizes)) or plans[-1])
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(200, 3)))]
+    vectors = spark.createDataFrame(rows, "seq long, vector array<double>")
+    assert blocked_topk(vectors, vectors.withColumnRenamed("seq", "item_id"), k=2, query_block=10, item_block=10).count() == 400
+    assert len(plans) == 2 and not any("Exchange" in p._jdf.queryExecution().toString() for p in plans)
+
+
+def test_queries_only_search_their_cells(spark):
+    rng = np.random.default_rng(4)
+    q, items = rng.normal(size=(30, 4)), rng.normal(size=(300, 4))
+    q[3] = 0
+    items[50:90] = items[50] / np.linalg.norm(items[50])  # more equal vectors than a list holds
+    searched = [[i % 5, 5 + i % 2] for i in range(30)]
+    qdf = spark.createDataFrame([(i, searched[i], v.tolist()) for i, v in enumerate(q)], "seq long, cell array<int>, vector array<double>")
+    idf = spark.createDataFrame([(i, i % 7, v.tolist()) for i, v in enumerate(items)], "item_id long, cell int, vector array<double>")
+    lists = {}
+    for r in blocked_topk(qdf, idf, k=6, query_block=8, item_block=20, cells="cell").orderBy("seq", "rank").collect():
+        lists.setdefault(r["seq"], []).append(r["item_id"])
+    for i in range(30):
+        known = [j for j in range(300) if j % 7 in searched[i]]
+        assert lists[i] == [j for j, _ in brute_topk(q[i : i + 1], [i], items[known], known, 6)[i]]
+
+
 def test_fold_in_matches_numpy(spark):
     rng = np.random.default_rng(3)
     y = rng.normal(size=(30, 4))
