@@ -2,7 +2,7 @@
 
 Each session record is complete, so a micro-batch can be processed by the same
 batch operators as the whole table.  ``foreachBatch`` writes every micro-batch
-to its own folder ``epoch=<id>/<attempt>``; a reader takes one committed attempt
+to its own folder ``epoch=<id>/attempt=<id>``; a reader takes one committed attempt
 per epoch, so a batch replayed after a restart is never counted twice, and the
 checkpoint guarantees no batch is lost.  Aggregates that span batches (running
 sales counts) live in Spark's checkpointed state store.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def epoch_writer(out: str, build: Callable[[DataFrame], DataFrame], partition_by
         writer = build(batch).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{out}/{EPOCH_PREFIX}{epoch:012d}/{uuid.uuid4().hex[:12]}")
+        writer.parquet(f"{out}/{EPOCH_PREFIX}{epoch:012d}/attempt={uuid.uuid4().hex[:12]}")
 
     return write
 
@@ -87,10 +88,17 @@ def run_available(stream: DataFrame, checkpoint: str, write, mode: str = "append
 
 
 def read_epochs(spark: SparkSession, out: str, schema) -> DataFrame:
+    """The rows of all committed epochs below ``out``, whether or not they are partitioned further.
+
+    Attempt folders without ``attempt=`` in their names, written by earlier versions, are read one by one.
+    """
     paths = [p for _, p in committed_epochs(spark, out)]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    named = [p for p in paths if "/attempt=" in p]
+    found = [spark.read.schema(schema).option("basePath", out).parquet(*named)] if named else []
+    found += [spark.read.schema(schema).parquet(p) for p in paths if p not in named]
+    return reduce(DataFrame.unionByName, [df.select(*schema.fieldNames()) for df in found])
 
 
 def stream_top_sellers(spark: SparkSession, train_path: str, k: int = 10) -> DataFrame:

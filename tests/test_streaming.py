@@ -39,3 +39,15 @@ def test_stream_reads_only_new_files_after_a_restart(spark, tmp_path):
     counts = Counter(table.slice(0, 1200).column("item_bought").to_pylist())
     assert [(r["item_id"], r["n_buys"]) for r in second] == sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:10]
     assert sum(first.values()) < sum(r["n_buys"] for r in second)
+
+
+def test_events_of_several_batches_are_read_together(spark, tmp_path):
+    source = tmp_path / "train_sessions.parquet"
+    source.mkdir()
+    folder = data_dir("sf0.001")
+    (tmp_path / "item_catalog.parquet").symlink_to(f"{folder}/item_catalog.parquet")
+    table = pq.read_table(f"{folder}/train_sessions.parquet")
+    for name, start, rows in (("a", 0, 40), ("b", 40, len(table))):
+        pq.write_table(table.slice(start, rows), source / f"{name}.parquet")
+        found = streams.stream_session_events(spark, str(tmp_path))
+    assert_same(found, events.PREPARE_TRAIN_EVENTS_SQL, folder)
