@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickrank.operators import baselines, evaluation
 from clickrank.operators.sampling import sample_sessions
+from clickrank.operators.text import train_word_vectors
 from clickrank.plans import common, factors, hybrid, text
 from tests.oracle import data_dir
 
@@ -31,6 +32,19 @@ def test_word_vectors_shape(spark):
     assert {r["lang"] for r in rows} <= {"pt", "es"}
 
 
+def test_the_corpus_of_word_vectors_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    corpus = spark.range(40).selectExpr("IF(id % 2 = 0, 'pt', 'es') AS lang", "array('azul', 'rojo') AS tokens").mapInArrow(counted, "lang string, tokens array<string>")
+    assert train_word_vectors(corpus, dim=3, max_iter=1).count() == 4
+    assert computed.value == 40
+
+
 def test_related_words_have_near_vectors(spark):
     """Words of one product domain lie closer together than words of different ones."""
     folder = data_dir("sf0.01")
