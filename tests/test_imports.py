@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickrank import schemas
 from clickrank.operators.evaluation import comparable_ndcg
 from clickrank.operators.events import session_visits
+from clickrank.sources import tables
 from clickrank.sources.tables import read_sessions, read_word_vectors, write_session_lines, write_word_vectors
 
 
@@ -34,6 +35,14 @@ def test_sessions_come_back_from_any_number_of_files(spark, tmp_path, files, com
     assert spark.read.text(f"{tmp_path}/sessions.jl").where(F.col("value").contains('"event_info":0,')).count() > 0
 
 
+def test_larger_tables_are_written_to_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SESSIONS_IN_FILE", 10)
+    sessions = spark.range(200).selectExpr("id AS seq", "CAST(array() AS array<struct<event_info:string,event_timestamp:string,event_type:string>>) AS user_history", "id AS item_bought")
+    write_session_lines(sessions, f"{tmp_path}/sessions.jl")
+    assert 15 <= len(list((tmp_path / "sessions.jl").glob("*.gz"))) <= 20
+    assert read_sessions(spark, f"{tmp_path}/sessions.jl").where("seq = item_bought").count() == 200
+
+
 def test_scores_against_the_best_list_of_the_catalog(spark):
     items = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A"), (4, "B"), (5, None)], "item_id long, domain_id string")
     labels = spark.createDataFrame([(1, 1), (2, 4), (3, 5), (4, 99), (5, 1)], "seq long, item_bought long")
