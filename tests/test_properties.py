@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.operators import topk
-from clickrank.operators.factorization import fold_in, gram_matrix, refresh_factors
+from clickrank.operators.alternating import _messages
+from clickrank.operators.factorization import fit_als, fold_in, gram_matrix, item_factors, refresh_factors, session_factors
 from clickrank.operators.interactions import dense_codes
 from clickrank.operators.quantiles import exact_quantiles
 from clickrank.operators.sampling import holdout_flags, sample_sessions
@@ -168,3 +169,27 @@ def test_refreshed_factors_of_no_cells(spark):
     none = spark.createDataFrame([], "seq long, item_id long, confidence double")
     sessions, items = refresh_factors(none, spark.createDataFrame([], "item_id long, vector array<float>"), 3, iterations=1)
     assert sessions.count() == items.count() == 0
+
+
+def test_fitted_session_factors_solve_their_equations(spark):
+    rng = np.random.default_rng(3)
+    weights = np.where(rng.random((60, 20)) < 0.2, rng.integers(1, 9, (60, 20)).astype(float), 0.0)
+    weights[:, 0] = 2.0  # an item that every session holds
+    rows = [(s, 500 + i, float(weights[s, i])) for s in range(60) for i in range(20) if weights[s, i]]
+    model, seqs, ids = fit_als(spark.createDataFrame(rows, "seq long, item_id long, weight double"), 4, 0.1, 5, 10.0)
+    y = np.array([r["features"] for r in item_factors(model, ids).orderBy("item_id").collect()], float)
+    x = np.array([r["features"] for r in session_factors(model, seqs).orderBy("seq").collect()], float)
+    assert x.shape == (60, 4) and y.shape == (20, 4)
+    for s in range(60):
+        c = np.where(weights[s] > 0, 10 * weights[s], 1.0)
+        want = np.linalg.solve((y.T * c) @ y + 0.1 * (weights[s] > 0).sum() * np.eye(4), y.T @ (c * (weights[s] > 0)))
+        assert np.allclose(x[s], want, atol=1e-3)
+
+
+def test_what_blocks_send_is_less_than_a_factor_for_each_cell():
+    rank, n = 64, 5000
+    factors, rows = np.random.default_rng(1).normal(size=(n, rank)), np.arange(n, dtype=np.int32)
+    ones = np.ones(n)
+    sent = lambda there: sum(b.nbytes for b in _messages(0, 1, factors, {0: (rows, there, ones)}, np.int16, None)) - 16 * n - 8 * rank**2
+    assert sent(rows) < 0.6 * n * rank * 4  # against 32 bits a value
+    assert sent(np.zeros(n, np.int32)) < 9 * rank**2  # all cells of one item: only their sums
