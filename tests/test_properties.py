@@ -1,6 +1,9 @@
 """Properties of the distributed building blocks, checked against plain numpy."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +26,22 @@ def brute_topk(q, qids, items, iids, k, groups_q=None, groups_i=None):
     return out
 
 
+def test_scores_of_two_blocks_are_never_held_at_once():
+    rng = np.random.default_rng(5)
+
+    def block(rows):
+        columns = np.arange(rows), rng.normal(size=(rows, 4)), np.full(rows, -np.inf), np.zeros(rows, np.int64)
+        return pa.scalar({f: c.astype(t).tobytes() for (f, t), c in zip(topk.FIELDS.items(), columns, strict=True)})
+
+    best, items = topk._Best(block(512), 10, 9), block(16_384)
+    best.meet(items)
+    tracemalloc.start()
+    best.meet(items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 512 * 16_384 * 4 / 2
+
+
 @pytest.mark.parametrize("grouped", [False, True])
 def test_blocked_topk_equals_brute_force(spark, grouped):
     rng = np.random.default_rng(7)
