@@ -1,5 +1,6 @@
 """Quality laws of approximate and learned jobs on the sf0.01 tables."""
 
+import threading
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,20 @@ def test_als_beats_top_sellers_on_the_same_sessions(spark):
     assert als["n_scored"] * als["mean_ndcg"] > sellers["n_scored"] * sellers["mean_ndcg"]
 
 
+def test_grid_settings_are_trained_at_the_same_time(spark, monkeypatch):
+    two = threading.Barrier(2, timeout=60)
+
+    def validate(spark, train, held, items, setting, cache):
+        two.wait()  # goes on only if another setting is being validated
+        names = ", ".join(f"{value} AS {key}" for key, value in setting.items())
+        return spark.sql(f"SELECT {names}, 1 AS n_scored, {setting['factors'] + setting['alpha_val']} AS mean_ndcg, 0.5 AS ndcg_gt_0")
+
+    monkeypatch.setattr(factors, "_validate", validate)
+    runs = factors.als_grid_search(spark, data_dir("sf0.001")).orderBy("best_rank").collect()
+    assert [r["best_rank"] for r in runs] == list(range(1, 17))
+    assert [(r["factors"], r["alpha_val"]) for r in runs[::4]] == [(64, 100), (32, 100), (64, 30), (32, 30)]
+
+
 def test_factor_scores_are_inner_products(spark):
     folder = data_dir("sf0.001")
     vectors = {r["id"]: np.array(r["features"]) for r in factors.fit_als(spark, folder).where("kind = 'item'").collect()}
