@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.operators import topk
+from clickrank.operators import alternating, topk
 from clickrank.operators.alternating import _messages
 from clickrank.operators.factorization import fit_als, fold_in, gram_matrix, item_factors, refresh_factors, session_factors
 from clickrank.operators.interactions import dense_codes
@@ -205,6 +205,23 @@ def test_fitted_session_factors_solve_their_equations(spark):
         assert np.allclose(x[s], want, atol=1e-3)
 
 
+def test_early_turns_send_bytes_and_fit_as_well(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    c = np.where(rng.random((80, 30)) < 0.2, rng.integers(2, 300, (80, 30)).astype(float), 0.0)
+    c[0], c[:, 0] = 5.0, 9.0
+    cells = spark.createDataFrame([(a, b, float(c[a, b])) for a, b in np.argwhere(c).tolist()], "a int, b int, c double")
+    kinds, turn = [], alternating._turn
+    monkeypatch.setattr(alternating, "_turn", lambda blocks, rank, penalty, whole, *rest, **named: kinds.append(whole) or turn(blocks, rank, penalty, whole, *rest, **named))
+    losses = []
+    for early in (None, 8):
+        rows = alternating.alternate(cells, 6, 0.1, 10, scaled=True, early_bits=early).orderBy("code").collect()
+        x, y = (np.array([r["features"] for r in rows if r["started"] == side]) for side in (True, False))
+        penalty = 0.1 * ((x**2).sum(1) @ (c > 0).sum(1) + (y**2).sum(1) @ (c > 0).sum(0))
+        losses.append((np.where(c > 0, c, 1) * ((c > 0) - x @ y.T) ** 2).sum() + penalty)
+    assert kinds == [np.int16] * 20 + [np.int8] * 16 + [np.int16] * 4
+    assert losses[1] < 1.02 * losses[0]
+
+
 def test_what_blocks_send_is_less_than_a_factor_for_each_cell():
     rank, n = 64, 5000
     factors, rows = np.random.default_rng(1).normal(size=(n, rank)), np.arange(n, dtype=np.int32)
